@@ -8,7 +8,7 @@ from tests.compare import assert_same
 from tillroll.plans import catalog
 from tillroll.plans.catalog_sql import REPORT_SQL
 
-SPARK_ONLY_JOBS = {"rejected_lines"}
+SPARK_ONLY_JOBS: set[str] = set()
 NAMES = sorted(n for n in REPORT_SQL if n not in SPARK_ONLY_JOBS)
 
 

@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approximate, cleaning, metrics, profiling
-from tillroll.sources.tables import read_invoice_lines, table_path
+from tillroll.plans import jobs
+from tillroll.plans.workspace import job_folder
+from tillroll.sources import csv_text
+from tillroll.sources.tables import read_invoice_lines, read_table, table_path
 
 
 def invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,3 +250,72 @@ def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 def frequent_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock codes with at least 1% of units sold."""
     return approximate.frequent_products(clean_lines(spark, tables_dir), 0.01)
+
+
+# Jobs that store tables ----------------------------------------------------------------
+# Their output goes to a folder of the session's checkpoint location derived from the
+# job and the source, so a rerun replaces its own output.
+
+
+def _source(tables_dir: str, name: str) -> str:
+    return table_path(tables_dir, name)
+
+
+def archive_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the raw lines as CSV and read the archive back."""
+    source = _source(tables_dir, "invoice_lines")
+    folder = job_folder(spark, "archive_raw_csv", source)
+    return jobs.archive_raw_csv(invoice_lines(spark, tables_dir), f"{folder}/raw_csv")
+
+
+def store_clean_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the clean lines as Parquet and read them back, checking the count."""
+    source = _source(tables_dir, "invoice_lines")
+    folder = job_folder(spark, "store_clean_parquet", source)
+    return jobs.store_clean_parquet(invoice_lines(spark, tables_dir), f"{folder}/clean")
+
+
+def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine the lines cleaning removes, with their reason."""
+    source = _source(tables_dir, "invoice_lines")
+    folder = job_folder(spark, "rejected_lines", source)
+    return jobs.quarantine_rejected_lines(invoice_lines(spark, tables_dir), f"{folder}/quarantine")
+
+
+def sales_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The end-to-end batch run over the raw invoice lines."""
+    source = _source(tables_dir, "invoice_lines")
+    folder = job_folder(spark, "sales_batch_job", source)
+    return jobs.sales_batch_job(
+        spark, source, f"{folder}/raw_csv", f"{folder}/clean", profile_path=f"{folder}/raw_profile"
+    )
+
+
+def csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exported CSV files, one row of (file_name, body) per file."""
+    return read_table(spark, tables_dir, "csv_exports")
+
+
+def csv_export_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the exported CSV files into one raw lines table."""
+    folder = job_folder(spark, "csv_export_ingest_job", _source(tables_dir, "csv_exports"))
+    return jobs.csv_export_ingest_job(
+        csv_exports(spark, tables_dir), f"{folder}/raw", f"{folder}/quarantine", f"{folder}/rejected_files"
+    )
+
+
+def csv_rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export records with the wrong number of fields."""
+    return csv_text.rejected_records(csv_text.parse_csv_files(csv_exports(spark, tables_dir)))
+
+
+def infer_csv_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name and inferred type of each export column."""
+    return csv_text.infer_csv_schema(csv_text.parse_csv_files(csv_exports(spark, tables_dir)))
+
+
+def workbook_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the shop's workbooks into raw lines and archive them as one CSV folder."""
+    folder = job_folder(spark, "workbook_conversion_job", _source(tables_dir, "workbook_files"))
+    files = read_table(spark, tables_dir, "workbook_files")
+    return jobs.workbook_conversion_job(files, f"{folder}/rows", f"{folder}/raw_csv")

@@ -338,3 +338,22 @@ REPORT_SQL = {
     "average_order_units": AVERAGE_ORDER_UNITS_SQL,
     "kpi_summary": KPI_SUMMARY_SQL,
 }
+
+STORE_CLEAN_PARQUET_SQL = CLEAN_SALES_SQL
+
+SALES_BATCH_JOB_SQL = f"""
+WITH kpis AS ({KPI_SUMMARY_SQL}),
+counts AS (
+    SELECT (SELECT CAST(count(*) AS BIGINT) FROM invoice_lines) AS raw_rows,
+           (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT {NAN_SAFE_RAW} FROM invoice_lines
+             WHERE {VALID_FILTER})) AS clean_rows
+)
+SELECT raw_rows, clean_rows, clean_rows AS stored_rows, kpis.* FROM counts, kpis
+"""
+
+REPORT_SQL.update(
+    {
+        "store_clean_parquet": STORE_CLEAN_PARQUET_SQL,
+        "sales_batch_job": SALES_BATCH_JOB_SQL,
+    }
+)

@@ -38,11 +38,11 @@ class ReadBackMismatch(RuntimeError):
     """The stored table does not hold the number of rows that was written."""
 
 
-def store_and_verify(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing earlier output) and return the table read back.
+def store_and_count(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write ``df`` to ``path`` (replacing earlier output); return the read-back and its count.
 
     The written rows are counted while they are written, with ``DataFrame.observe``, so
-    the table is computed once; the read-back count is a cheap Parquet metadata count.
+    the table is computed once; the read-back count comes from the stored Parquet.
     Raises ``ReadBackMismatch`` if the two differ.
     """
     from pyspark.sql import Observation
@@ -54,7 +54,12 @@ def store_and_verify(df: DataFrame, path: str) -> DataFrame:
     n_stored = stored.count()
     if n_stored != n_written:
         raise ReadBackMismatch(f"{path}: wrote {n_written} rows, read back {n_stored}")
-    return stored
+    return stored, n_stored
+
+
+def store_and_verify(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and return the table read back, checking its row count."""
+    return store_and_count(df, path)[0]
 
 
 def raw_columns(df: DataFrame) -> DataFrame:
