@@ -94,8 +94,11 @@ def keep_valid(raw: DataFrame) -> DataFrame:
     return raw.transform(drop_anonymous).transform(drop_returns).transform(drop_unpriced)
 
 
-def type_clean_lines(valid: DataFrame, fmt: str | None = None) -> DataFrame:
-    """Typing and derived columns of lines that passed filtering and deduplication."""
+def type_clean_lines(valid: DataFrame, fmt: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typing and derived columns of lines that passed filtering and deduplication.
+
+    Columns named in ``keep`` (such as a message offset) are carried in front.
+    """
     return (
         valid.withColumns(
             {
@@ -105,7 +108,7 @@ def type_clean_lines(valid: DataFrame, fmt: str | None = None) -> DataFrame:
             }
         )
         .transform(with_year_month)
-        .select(*CLEAN_COLUMNS)
+        .select(*keep, *CLEAN_COLUMNS)
     )
 
 

@@ -14,7 +14,8 @@ from tillroll.operators import approximate, cleaning, metrics, profiling
 from tillroll.plans import jobs
 from tillroll.plans.workspace import job_folder
 from tillroll.sources import csv_text
-from tillroll.sources.tables import read_invoice_lines, read_table, table_path
+from tillroll.sources.tables import read_invoice_lines, read_or_empty, read_table, table_path
+from tillroll.streaming import feed, reports
 
 
 def invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,3 +320,107 @@ def workbook_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_folder(spark, "workbook_conversion_job", _source(tables_dir, "workbook_files"))
     files = read_table(spark, tables_dir, "workbook_files")
     return jobs.workbook_conversion_job(files, f"{folder}/rows", f"{folder}/raw_csv")
+
+
+# Streaming jobs over the line feed ------------------------------------------------------
+# Each report runs its chain of streaming queries until the feed is drained (the
+# availableNow trigger), resuming from the checkpoints of earlier runs, then reads the
+# committed output. Running a report again adds nothing that was already counted.
+
+
+def _feed_folder(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    source = _source(tables_dir, "line_feed")
+    return source, job_folder(spark, "line_feed", source)
+
+
+def _ingested(spark: SparkSession, tables_dir: str) -> str:
+    source, folder = _feed_folder(spark, tables_dir)
+    feed.ingest_feed(
+        feed.read_feed_stream(spark, source), f"{folder}/messages", f"{folder}/checkpoints/ingest"
+    ).awaitTermination()
+    return folder
+
+
+def _cleaned(spark: SparkSession, tables_dir: str) -> str:
+    folder = _ingested(spark, tables_dir)
+    feed.clean_feed_lines(
+        feed.read_messages(spark, f"{folder}/messages", stream=True), f"{folder}/clean", f"{folder}/checkpoints/clean"
+    ).awaitTermination()
+    return folder
+
+
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.read_messages(spark, f"{folder}/messages")
+
+
+def _report(spark: SparkSession, tables_dir: str, name: str, start) -> DataFrame:
+    folder = _cleaned(spark, tables_dir)
+    lines = feed.read_clean_lines(spark, f"{folder}/clean", stream=True)
+    start(lines, f"{folder}/{name}", f"{folder}/checkpoints/{name}").awaitTermination()
+    return read_or_empty(spark, f"{folder}/{name}", reports.REPORT_SCHEMAS[name])
+
+
+def stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted feed messages as raw lines, redeliveries dropped."""
+    folder = _ingested(spark, tables_dir)
+    return feed.accepted_lines(_messages(spark, folder)).drop("event_time")
+
+
+def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed messages whose payload is not one JSON object."""
+    folder = _ingested(spark, tables_dir)
+    return feed.quarantined_messages(_messages(spark, folder))
+
+
+def feed_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redelivered feed messages with the offset of the kept copy."""
+    folder = _ingested(spark, tables_dir)
+    return feed.redelivered_messages(_messages(spark, folder))
+
+
+def stream_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean feed lines with their message offsets."""
+    folder = _cleaned(spark, tables_dir)
+    return feed.read_clean_lines(spark, f"{folder}/clean")
+
+
+def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted messages that arrived more than a day after the sale."""
+    folder = _ingested(spark, tables_dir)
+    messages = feed.read_messages(spark, f"{folder}/messages", stream=True)
+    reports.late_lines(messages, f"{folder}/late_lines", f"{folder}/checkpoints/late_lines").awaitTermination()
+    return read_or_empty(spark, f"{folder}/late_lines", reports.LATE_LINES_SCHEMA)
+
+
+def stream_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue kept current from the feed."""
+    return _report(spark, tables_dir, "monthly_revenue", reports.monthly_revenue)
+
+
+def stream_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every country's revenue and rank, kept current from the feed."""
+    return _report(spark, tables_dir, "revenue_by_country", reports.revenue_by_country)
+
+
+def stream_top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten customers by revenue, kept current from the feed."""
+    return _report(spark, tables_dir, "top_customers", reports.top_customers)
+
+
+def stream_top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten products by revenue, kept current from the feed."""
+    return _report(spark, tables_dir, "top_products_by_revenue", reports.top_products_by_revenue)
+
+
+def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and orders per closed day of sale from the feed."""
+    return _report(spark, tables_dir, "daily_revenue", reports.daily_revenue)
+
+
+def stream_sales_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six shop KPIs kept current from the feed."""
+    folder = _cleaned(spark, tables_dir)
+    for name, start in (("kpi_totals", reports.kpi_totals), ("kpi_counts", reports.kpi_distinct_counts)):
+        lines = feed.read_clean_lines(spark, f"{folder}/clean", stream=True)
+        start(lines, f"{folder}/{name}", f"{folder}/checkpoints/{name}").awaitTermination()
+    return reports.kpi_report(spark, f"{folder}/kpi_totals", f"{folder}/kpi_counts")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,3 +66,18 @@ def store_and_verify(df: DataFrame, path: str) -> DataFrame:
 def raw_columns(df: DataFrame) -> DataFrame:
     """Only the eight raw columns, in table order."""
     return df.select(*RAW_COLUMNS)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a stored Parquet table; a table never written reads as empty with ``schema``.
+
+    Streaming reports create their table with the first micro-batch that has data.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
+            raise
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
