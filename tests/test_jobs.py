@@ -61,3 +61,20 @@ def test_csv_ingest_job_stores_accepted_records(spark, sf_small):
 def test_workbook_conversion_job_archives_rows(spark, sf_small):
     rows = catalog.workbook_conversion_job(spark, sf_small)
     assert rows.count() == rows.select("file_name", "row_no").distinct().count()
+
+
+def test_all_sources_kpis_equal_kpis_of_the_union(spark, odd_tables):
+    from tillroll.operators import metrics
+    from tillroll.plans.jobs import raw_lines_of
+
+    got = catalog.all_sources_kpi_summary(spark, odd_tables)
+    parts = [
+        catalog.invoice_lines(spark, odd_tables),
+        catalog.csv_export_ingest_job(spark, odd_tables),
+        catalog.workbook_conversion_job(spark, odd_tables),
+        catalog.stream_ingest_job(spark, odd_tables),
+    ]
+    union = raw_lines_of(parts[3])
+    for p in reversed(parts[:3]):
+        union = union.unionByName(raw_lines_of(p))
+    assert spark_rows(got) == spark_rows(metrics.kpi_summary(cleaning.clean_sales(union)))

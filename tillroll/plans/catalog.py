@@ -424,3 +424,15 @@ def stream_sales_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         lines = feed.read_clean_lines(spark, f"{folder}/clean", stream=True)
         start(lines, f"{folder}/{name}", f"{folder}/checkpoints/{name}").awaitTermination()
     return reports.kpi_report(spark, f"{folder}/kpi_totals", f"{folder}/kpi_counts")
+
+
+def all_sources_kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six KPIs over loaded lines, CSV exports, workbooks and the line feed together."""
+    sources = [
+        invoice_lines(spark, tables_dir),
+        csv_export_ingest_job(spark, tables_dir),
+        workbook_conversion_job(spark, tables_dir),
+        stream_ingest_job(spark, tables_dir),
+    ]
+    folder = job_folder(spark, "all_sources_kpi_summary", tables_dir)
+    return jobs.all_sources_kpi_summary(sources, f"{folder}/clean")

@@ -154,3 +154,18 @@ def workbook_conversion_job(files: DataFrame, rows_path: str, archive_path: str)
 def raw_lines_of(df: DataFrame) -> DataFrame:
     """The eight raw columns of any source's rows, cast to the raw schema."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
+
+
+def all_sources_kpi_summary(sources: list[DataFrame], clean_path: str) -> DataFrame:
+    """The six KPIs over the raw lines of several sources taken together.
+
+    Each source is reduced to the eight raw columns; the union is cleaned as one table,
+    so identical lines are removed across sources too, stored as Parquet at
+    ``clean_path`` (replacing earlier output, count checked) and summarised from the
+    stored table. The order of the sources does not change the result.
+    """
+    combined = raw_lines_of(sources[0])
+    for other in sources[1:]:
+        combined = combined.unionByName(raw_lines_of(other))
+    stored = tables.store_and_verify(cleaning.clean_sales(combined), clean_path)
+    return metrics.kpi_summary(stored)
