@@ -55,9 +55,11 @@ def test_restart_between_files_gives_the_same_rows(spark, sf_small, scratch):
 
     def run():
         stream = feed.read_feed_stream(spark, feed_dir, max_files_per_trigger=1)
-        feed.ingest_feed(stream, f"{out}/messages", f"{out}/ck/ingest").awaitTermination()
+        feed.ingest_messages(stream, f"{out}/messages", f"{out}/ck/messages").awaitTermination()
         messages = feed.read_messages(spark, f"{out}/messages", stream=True)
-        feed.clean_feed_lines(messages, f"{out}/clean", f"{out}/ck/clean").awaitTermination()
+        feed.accept_first_copies(messages, f"{out}/accepted", f"{out}/ck/accepted").awaitTermination()
+        accepted = feed.read_accepted(spark, f"{out}/accepted", stream=True)
+        feed.clean_accepted_lines(accepted, f"{out}/clean", f"{out}/ck/clean").awaitTermination()
         lines = feed.read_clean_lines(spark, f"{out}/clean", stream=True)
         reports.monthly_revenue(lines, f"{out}/monthly", f"{out}/ck/monthly").awaitTermination()
 
@@ -67,7 +69,7 @@ def test_restart_between_files_gives_the_same_rows(spark, sf_small, scratch):
         run()
         run()  # a second run over the same files adds nothing
 
-    accepted = feed.accepted_lines(feed.read_messages(spark, f"{out}/messages")).drop("event_time")
+    accepted = feed.accepted_lines(feed.read_accepted(spark, f"{out}/accepted")).drop("event_time")
     assert_same(accepted, STREAM_INGEST_JOB_SQL, sf_small, tables=("line_feed",))
     assert_same(feed.read_clean_lines(spark, f"{out}/clean"), STREAM_CLEAN_LINES_SQL, sf_small, tables=("line_feed",))
     monthly = spark.read.parquet(f"{out}/monthly")

@@ -334,25 +334,28 @@ def _feed_folder(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
 
 
 def _ingested(spark: SparkSession, tables_dir: str) -> str:
+    """Run the message and acceptance queries until the feed is drained."""
     source, folder = _feed_folder(spark, tables_dir)
-    feed.ingest_feed(
-        feed.read_feed_stream(spark, source), f"{folder}/messages", f"{folder}/checkpoints/ingest"
+    feed.ingest_messages(
+        feed.read_feed_stream(spark, source), f"{folder}/messages", f"{folder}/checkpoints/messages"
+    ).awaitTermination()
+    feed.accept_first_copies(
+        feed.read_messages(spark, f"{folder}/messages", stream=True),
+        f"{folder}/accepted",
+        f"{folder}/checkpoints/accepted",
     ).awaitTermination()
     return folder
 
 
 def _cleaned(spark: SparkSession, tables_dir: str) -> str:
+    """Run the feed queries up to the clean lines."""
     folder = _ingested(spark, tables_dir)
-    feed.clean_feed_lines(
-        feed.read_messages(spark, f"{folder}/messages", stream=True), f"{folder}/clean", f"{folder}/checkpoints/clean"
+    feed.clean_accepted_lines(
+        feed.read_accepted(spark, f"{folder}/accepted", stream=True), f"{folder}/clean", f"{folder}/checkpoints/clean"
     ).awaitTermination()
     return folder
 
 
-def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.read_messages(spark, f"{folder}/messages")
-
-
 def _report(spark: SparkSession, tables_dir: str, name: str, start) -> DataFrame:
     folder = _cleaned(spark, tables_dir)
     lines = feed.read_clean_lines(spark, f"{folder}/clean", stream=True)
@@ -363,19 +366,21 @@ def _report(spark: SparkSession, tables_dir: str, name: str, start) -> DataFrame
 def stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted feed messages as raw lines, redeliveries dropped."""
     folder = _ingested(spark, tables_dir)
-    return feed.accepted_lines(_messages(spark, folder)).drop("event_time")
+    return feed.accepted_lines(feed.read_accepted(spark, f"{folder}/accepted")).drop("event_time")
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed messages whose payload is not one JSON object."""
     folder = _ingested(spark, tables_dir)
-    return feed.quarantined_messages(_messages(spark, folder))
+    return feed.quarantined_messages(feed.read_messages(spark, f"{folder}/messages"))
 
 
 def feed_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Redelivered feed messages with the offset of the kept copy."""
     folder = _ingested(spark, tables_dir)
-    return feed.redelivered_messages(_messages(spark, folder))
+    return feed.redelivered_messages(
+        feed.read_messages(spark, f"{folder}/messages"), feed.read_accepted(spark, f"{folder}/accepted")
+    )
 
 
 def stream_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -387,8 +392,8 @@ def stream_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted messages that arrived more than a day after the sale."""
     folder = _ingested(spark, tables_dir)
-    messages = feed.read_messages(spark, f"{folder}/messages", stream=True)
-    reports.late_lines(messages, f"{folder}/late_lines", f"{folder}/checkpoints/late_lines").awaitTermination()
+    accepted = feed.read_accepted(spark, f"{folder}/accepted", stream=True)
+    reports.late_lines(accepted, f"{folder}/late_lines", f"{folder}/checkpoints/late_lines").awaitTermination()
     return read_or_empty(spark, f"{folder}/late_lines", reports.LATE_LINES_SCHEMA)
 
 

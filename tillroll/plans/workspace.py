@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Version of the folder layout jobs write; a new layout never reads an older one's state.
+LAYOUT_VERSION = "2"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
@@ -42,4 +45,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """Folder for one job's output over one source path."""
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark).rstrip('/')}/tillroll/{job}/{digest}"
+    return f"{checkpoint_root(spark).rstrip('/')}/tillroll/v{LAYOUT_VERSION}/{job}/{digest}"

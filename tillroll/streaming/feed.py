@@ -1,72 +1,65 @@
 """Ingest and clean the web shop's line feed with Structured Streaming.
 
-The feed is processed in two chained streaming queries, each with its own checkpoint
-and an exactly-once file sink, so a restart at any point resumes without loss or
-repeats and later queries read only committed output:
-
-1. ``ingest_feed``: every message is classified. A payload that is not one JSON
-   object is *quarantined*. Among the others, the first message (smallest offset) of
-   each distinct payload text is *accepted* and later copies are *redelivered*, with
-   the offset of the kept copy. The messages table is partitioned by that status, so
-   its ``status=quarantined`` part is the quarantine table.
-2. ``clean_feed_lines``: accepted lines go through the batch cleaning filters; among
-   lines equal in all eight raw values only the one with the smallest offset stays;
-   the survivors are typed exactly like the batch clean table and keep their offset.
-
-Deduplication keeps state per distinct payload (or per distinct line) in Spark's state
-store through ``applyInPandasWithState``. The feed is read in offset order, so within a
-micro-batch the smallest offset of a group is kept and later batches only consult the
-stored offset; late messages are treated like any other.
+The feed is processed by three chained streaming queries, each with its own checkpoint,
+so a restart at any point resumes where it stopped:
+
+1. ``ingest_messages`` (stateless): every message is stored with a flag saying whether
+   its payload is one JSON object, through Spark's exactly-once file sink. Messages
+   that are not are the quarantine.
+2. ``accept_first_copies``: among JSON-object messages, the first copy (smallest
+   offset) of each distinct payload text is accepted and its eight raw fields are
+   parsed; later copies are redeliveries.
+3. ``clean_accepted_lines``: accepted lines go through the batch cleaning filters;
+   among lines equal in all eight raw values only the one with the smallest offset
+   stays; the survivors are typed exactly like the batch clean table.
+
+Steps 2 and 3 keep "first seen" state with a built-in streaming aggregation keyed by the
+payload (or the eight raw values): ``min_by`` keeps the smallest offset and its message
+fields, and the earliest and latest micro-batch time in which the key was seen tell
+whether the key is new in the current micro-batch. All of it runs in the JVM, in the
+state store, with one small row of state per key. Each micro-batch's new rows are
+written once, to a folder named after the batch id; a replayed batch whose folder was
+already committed is skipped, and any repeat that still reached a reader is absorbed by
+the next step, which keeps the smallest offset per key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillroll.operators.cleaning import keep_valid, type_clean_lines
-from tillroll.runtime import ship_library
 from tillroll.schema import CLEAN_SCHEMA, FEED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from tillroll.streaming.payloads import is_json_object, parsed_payload, raw_line_columns
 
-ACCEPTED = "accepted"
-REDELIVERED = "redelivered"
-QUARANTINED = "quarantined"
-
 MESSAGE_COLUMNS = ["msg_offset", "msg_partition", "arrival_time", "event_time", "payload"]
 
-_COPY_SCHEMA = T.StructType(
-    [
-        T.StructField("payload", T.StringType()),
-        T.StructField("msg_offset", T.LongType()),
-        T.StructField("msg_partition", T.IntegerType()),
-        T.StructField("arrival_time", T.TimestampNTZType()),
-        T.StructField("event_time", T.TimestampNTZType()),
-        T.StructField("kept_offset", T.LongType()),
-    ]
+MESSAGES_SCHEMA = T.StructType(
+    [f for f in FEED_SCHEMA.fields if f.name in MESSAGE_COLUMNS]
+    + [T.StructField("is_object", T.BooleanType())]
 )
-_KEPT_STATE = T.StructType([T.StructField("kept_offset", T.LongType())])
 
-MESSAGES_SCHEMA = T.StructType(
+BATCH_ID = T.StructField("batch_id", T.LongType())
+
+ACCEPTED_SCHEMA = T.StructType(
     [
         T.StructField("msg_offset", T.LongType()),
         T.StructField("msg_partition", T.IntegerType()),
         T.StructField("arrival_time", T.TimestampNTZType()),
         T.StructField("event_time", T.TimestampNTZType()),
         T.StructField("payload", T.StringType()),
-        T.StructField("kept_offset", T.LongType()),
     ]
     + list(RAW_SCHEMA.fields)
-    + [T.StructField("status", T.StringType())]
+    + [BATCH_ID]
 )
 
-_FIRST_LINE_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType())] + list(RAW_SCHEMA.fields))
+CLEAN_FEED_SCHEMA = T.StructType(
+    [T.StructField("msg_offset", T.LongType())] + list(CLEAN_SCHEMA.fields) + [BATCH_ID]
+)
 
 
 def exact_glob(path: str) -> str:
@@ -87,128 +80,148 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(exact_glob(path))
 
 
-def _keep_first_copy(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """All messages of one payload text, each with the offset of the copy that is kept."""
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    if state.exists:
-        kept = int(state.get[0])
-    else:
-        kept = int(batch["msg_offset"].min())
-        state.update((kept,))
-    batch["kept_offset"] = kept
-    yield batch[[f.name for f in _COPY_SCHEMA.fields]]
-
-
-def classify_messages(feed: DataFrame) -> DataFrame:
-    """Messages with their status (accepted, redelivered or quarantined) and parsed line."""
-    ship_library(feed.sparkSession)
-    base = feed.select(*MESSAGE_COLUMNS).withColumn("_object", is_json_object(parsed_payload("payload")))
-    quarantined = base.where(~F.col("_object")).select(
-        *MESSAGE_COLUMNS,
-        F.lit(None).cast("bigint").alias("kept_offset"),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields],
-        F.lit(QUARANTINED).alias("status"),
-    )
-    copies = (
-        base.where(F.col("_object"))
-        .select(*MESSAGE_COLUMNS)
-        .groupBy("payload")
-        .applyInPandasWithState(
-            _keep_first_copy, _COPY_SCHEMA, _KEPT_STATE, "append", GroupStateTimeout.NoTimeout
-        )
-    )
-    lines = copies.select(
-        *MESSAGE_COLUMNS,
-        "kept_offset",
-        *raw_line_columns(parsed_payload("payload")),
-        F.when(F.col("msg_offset") == F.col("kept_offset"), F.lit(ACCEPTED))
-        .otherwise(F.lit(REDELIVERED))
-        .alias("status"),
-    )
-    return quarantined.unionByName(lines)
+def _trigger(writer, available_now: bool):
+    return writer.trigger(availableNow=True) if available_now else writer
+
 
+# 1. Messages ------------------------------------------------------------------------------
 
-def ingest_feed(feed: DataFrame, messages_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the ingest query: classified messages appended to a table partitioned by status."""
+
+def ingest_messages(feed: DataFrame, messages_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the ingest query: every message, flagged, appended through the file sink."""
+    flagged = feed.select(*MESSAGE_COLUMNS).withColumn("is_object", is_json_object(parsed_payload("payload")))
     writer = (
-        classify_messages(feed)
-        .writeStream.format("parquet")
-        .partitionBy("status")
+        flagged.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(messages_path)
+    return _trigger(writer, available_now).start(messages_path)
 
 
 def read_messages(spark: SparkSession, messages_path: str, stream: bool = False) -> DataFrame:
-    """The messages table, as a batch table or as a stream of its committed files."""
+    """The messages table: as a batch table, or as a stream of its committed files."""
     if stream:
         return spark.readStream.schema(MESSAGES_SCHEMA).parquet(messages_path)
     return spark.read.schema(MESSAGES_SCHEMA).parquet(messages_path)
 
 
-def accepted_lines(messages: DataFrame) -> DataFrame:
-    """Accepted messages as raw lines with their offset and arrival time."""
-    return messages.where(F.col("status") == ACCEPTED).select(
-        "msg_offset", "arrival_time", "event_time", *RAW_COLUMNS
-    )
+def quarantined_messages(messages: DataFrame) -> DataFrame:
+    """Messages whose payload is not one JSON object, kept exactly as received."""
+    return messages.where(~F.col("is_object")).select("msg_offset", "arrival_time", "payload")
 
 
-def quarantined_messages(messages: DataFrame) -> DataFrame:
-    """Messages set aside because their payload is not one JSON object."""
-    return messages.where(F.col("status") == QUARANTINED).select("msg_offset", "arrival_time", "payload")
+# Write-once batches ---------------------------------------------------------------------
+
+
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` completed (its _SUCCESS marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
 
 
-def redelivered_messages(messages: DataFrame) -> DataFrame:
-    """Messages dropped as redeliveries, with the offset of the copy that was kept."""
-    return messages.where(F.col("status") == REDELIVERED).select("msg_offset", "kept_offset")
+def _write_each_batch_once(path: str, shape: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{path}/batch_id={batch_id}"
+        if _committed(batch.sparkSession, folder):
+            return
+        shape(batch).write.mode("overwrite").parquet(folder)
 
+    return write
 
-def _keep_first_line(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The line with the smallest offset among identical lines, the first time it is seen."""
-    if state.exists:
-        for _ in pdfs:
-            pass
-        return
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    first = batch.loc[[batch["msg_offset"].idxmin()]]
-    state.update((int(first["msg_offset"].iloc[0]),))
-    yield first[[f.name for f in _FIRST_LINE_SCHEMA.fields]]
 
+def first_seen(df: DataFrame, keys: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """Running "first copy" per key: the smallest-offset row's ``carry`` columns.
 
-def clean_lines_of(messages: DataFrame) -> DataFrame:
-    """Clean feed lines: batch filters, first of identical lines by offset, batch typing."""
-    ship_library(messages.sparkSession)
-    valid = keep_valid(accepted_lines(messages).select("msg_offset", *RAW_COLUMNS))
-    first = valid.groupBy(*RAW_COLUMNS).applyInPandasWithState(
-        _keep_first_line, _FIRST_LINE_SCHEMA, _KEPT_STATE, "append", GroupStateTimeout.NoTimeout
+    ``_since`` and ``_seen`` are the first and last micro-batch times at which the key
+    occurred; in update mode a key whose two times are equal is new in this batch.
+    """
+    # current_timestamp() is the micro-batch's time, fixed for the batch and on replays.
+    timed = df.withColumn("_batch_time", F.current_timestamp())
+    return timed.groupBy(*keys).agg(
+        F.min_by(F.struct(*carry), F.col("msg_offset")).alias("first"),
+        F.min("_batch_time").alias("_since"),
+        F.max("_batch_time").alias("_seen"),
     )
-    return type_clean_lines(first, keep=("msg_offset",))
 
 
-def clean_feed_lines(messages: DataFrame, clean_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the cleaning query: clean feed lines appended to a Parquet table."""
+def _new_keys(batch: DataFrame) -> DataFrame:
+    return batch.where(F.col("_since") == F.col("_seen"))
+
+
+# 2. Accepted lines --------------------------------------------------------------------------
+
+
+def accept_first_copies(messages: DataFrame, accepted_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the query that accepts the first copy of every JSON-object payload."""
+    objects = messages.where(F.col("is_object"))
+    first = first_seen(objects, ["payload"], ["msg_offset", "msg_partition", "arrival_time", "event_time"])
+
+    def shape(batch: DataFrame) -> DataFrame:
+        return _new_keys(batch).select(
+            "first.msg_offset",
+            "first.msg_partition",
+            "first.arrival_time",
+            "first.event_time",
+            "payload",
+            *raw_line_columns(parsed_payload("payload")),
+        )
+
     writer = (
-        clean_lines_of(messages)
-        .writeStream.format("parquet")
+        first.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .foreachBatch(_write_each_batch_once(accepted_path, shape))
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(clean_path)
+    return _trigger(writer, available_now).start()
 
 
-CLEAN_FEED_SCHEMA = T.StructType(
-    [T.StructField("msg_offset", T.LongType())]
-    + list(CLEAN_SCHEMA.fields)
-)
+def read_accepted(spark: SparkSession, accepted_path: str, stream: bool = False) -> DataFrame:
+    """Accepted messages with their parsed raw line."""
+    if stream:
+        return spark.readStream.schema(ACCEPTED_SCHEMA).parquet(accepted_path)
+    return spark.read.schema(ACCEPTED_SCHEMA).parquet(accepted_path)
+
+
+def accepted_lines(accepted: DataFrame) -> DataFrame:
+    """Accepted messages as raw lines with their offset and times."""
+    return accepted.select("msg_offset", "arrival_time", "event_time", *RAW_COLUMNS)
+
+
+def redelivered_messages(messages: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Messages dropped as redeliveries, with the offset of the copy that was kept.
+
+    A join on the payload text; the accepted side has one row per payload.
+    """
+    kept = accepted.select("payload", F.col("msg_offset").alias("kept_offset"))
+    copies = messages.where(F.col("is_object")).select("msg_offset", "payload")
+    return copies.join(kept, "payload").where(F.col("msg_offset") != F.col("kept_offset")).select(
+        "msg_offset", "kept_offset"
+    )
+
+
+# 3. Clean lines ------------------------------------------------------------------------------
+
+
+def clean_accepted_lines(accepted: DataFrame, clean_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the query that cleans accepted lines like the batch clean table."""
+    valid = keep_valid(accepted.select("msg_offset", *RAW_COLUMNS))
+    first = first_seen(valid, RAW_COLUMNS, ["msg_offset"])
+
+    def shape(batch: DataFrame) -> DataFrame:
+        lines = _new_keys(batch).select(F.col("first.msg_offset").alias("msg_offset"), *RAW_COLUMNS)
+        return type_clean_lines(lines, keep=("msg_offset",))
+
+    writer = (
+        first.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_write_each_batch_once(clean_path, shape))
+    )
+    return _trigger(writer, available_now).start()
 
 
 def read_clean_lines(spark: SparkSession, clean_path: str, stream: bool = False) -> DataFrame:
-    """The clean feed lines table, as a batch table or as a stream of committed files."""
-    if stream:
-        return spark.readStream.schema(CLEAN_FEED_SCHEMA).parquet(clean_path)
-    return spark.read.schema(CLEAN_FEED_SCHEMA).parquet(clean_path)
+    """The clean feed lines: offset plus the clean table's columns."""
+    reader = spark.readStream if stream else spark.read
+    df = reader.schema(CLEAN_FEED_SCHEMA).parquet(clean_path)
+    return df.drop("batch_id")

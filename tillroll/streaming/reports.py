@@ -15,7 +15,8 @@ or double counting.
 * Daily revenue uses event time: a one-week watermark on the invoice date closes each
   day, which is then appended once. Per-invoice partial sums feed the daily counts, so
   an invoice is one order of its day.
-* Late lines are a stateless filter appended to their own table.
+* Late lines are a stateless filter over the accepted messages, appended to their own
+  table.
 """
 
 from __future__ import annotations
@@ -146,10 +147,9 @@ REPORT_SCHEMAS = {
 LATE_LINES_SCHEMA = "msg_offset bigint, event_time timestamp_ntz, arrival_time timestamp_ntz, delay_seconds bigint"
 
 
-def late_lines(messages: DataFrame, path: str, checkpoint: str, lateness_hours: int = 24,
+def late_lines(accepted: DataFrame, path: str, checkpoint: str, lateness_hours: int = 24,
                available_now: bool = True) -> StreamingQuery:
     """Accepted messages that arrived more than ``lateness_hours`` after their event time."""
-    accepted = messages.where(F.col("status") == "accepted")
     # Both times carry no time zone, so the arithmetic below involves no zone shift.
     limit = F.col("event_time") + F.make_dt_interval(hours=F.lit(lateness_hours))
     late = accepted.where(F.col("event_time").isNotNull() & (F.col("arrival_time") > limit)).select(
