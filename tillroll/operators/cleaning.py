@@ -157,14 +157,17 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
         .when(~has_quantity(raw), F.lit(REASON_BAD_QUANTITY))
         .when(~has_price(raw), F.lit(REASON_BAD_PRICE))
     )
-    tagged = raw.withColumn("reason", reason)
-    failed = tagged.where(F.col("reason").isNotNull())
-    passing = tagged.where(F.col("reason").isNull()).drop("reason")
-    with_id = passing.withColumn("_row_id", F.monotonically_increasing_id())
-    kept = with_id.groupBy(*RAW_COLUMNS).agg(F.min("_row_id").alias("_row_id")).select("_row_id")
-    copies = (
-        with_id.join(kept, on="_row_id", how="left_anti")
-        .drop("_row_id")
-        .withColumn("reason", F.lit(REASON_DUPLICATE))
+    # Row ids come from the scan (partition index and position), so both sides of the
+    # join below see the same id for the same row, also when a task is recomputed.
+    tagged = raw.withColumn("reason", reason).withColumn("_row_id", F.monotonically_increasing_id())
+    kept = (
+        tagged.where(F.col("reason").isNull())
+        .groupBy(*RAW_COLUMNS)
+        .agg(F.min("_row_id").alias("_row_id"))
+        .select("_row_id")
+    )
+    return (
+        tagged.join(kept, on="_row_id", how="left_anti")
+        .withColumn("reason", F.coalesce(F.col("reason"), F.lit(REASON_DUPLICATE)))
+        .select(*RAW_COLUMNS, "reason")
     )
-    return failed.unionByName(copies)
