@@ -1,7 +1,9 @@
 """Approximate aggregates for dashboards over very large line tables.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose sketches merge
-map-side and are a few tens of kilobytes whatever the data size. Quantiles use Spark's
+Distinct counts use Apache DataSketches HyperLogLog sketches (``hll_sketch_agg``), kept
+as one binary value per group, merged map-side and a few tens of kilobytes whatever the
+data size. (``approx_count_distinct`` at this accuracy would spread its registers over
+thousands of aggregation-buffer fields, which makes generated code too large.) Quantiles use Spark's
 Greenwald-Khanna summaries (``percentile_approx``). A null key is one more value, as in
 the exact counts, and is added exactly rather than estimated.
 """
@@ -15,32 +17,34 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.metrics import invoice_totals, units
 
-# Relative standard deviation of the distinct-count sketches. 0.005 keeps the estimates
-# well inside 2% of the exact values (four standard deviations).
-DEFAULT_RSD = 0.005
+# log2 of the number of sketch buckets. 16 gives a relative standard error of about
+# 0.4%, which keeps estimates well inside 2% of the exact values (about five standard
+# errors); small cardinalities are counted exactly.
+DEFAULT_LG_K = 16
 DEFAULT_QUANTILES = (0.5, 0.9, 0.99)
 # percentile_approx accuracy; the rank error is at most 1/accuracy of the row count.
 DEFAULT_ACCURACY = 10000
 
 
-def approx_distinct(col: str, rsd: float = DEFAULT_RSD) -> Column:
+def approx_distinct(col: str, lg_k: int = DEFAULT_LG_K) -> Column:
     """Estimated number of distinct values of ``col``, a null counting as one value."""
     has_null = F.max(F.col(col).isNull().cast("int"))
-    return (F.approx_count_distinct(col, rsd) + F.coalesce(has_null, F.lit(0))).cast("bigint")
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0))
+    return (estimate + F.coalesce(has_null, F.lit(0))).cast("bigint")
 
 
-def approx_distinct_counts(clean: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_distinct_counts(clean: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct orders, customers and products, as one row."""
     return clean.agg(
-        approx_distinct("invoice_no", rsd).alias("n_orders"),
-        approx_distinct("customer_id", rsd).alias("n_customers"),
-        approx_distinct("stock_code", rsd).alias("n_products"),
+        approx_distinct("invoice_no", lg_k).alias("n_orders"),
+        approx_distinct("customer_id", lg_k).alias("n_customers"),
+        approx_distinct("stock_code", lg_k).alias("n_products"),
     )
 
 
-def approx_monthly_customers(clean: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_monthly_customers(clean: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct customers per calendar month (unparsed dates: null month)."""
-    return clean.groupBy("year", "month").agg(approx_distinct("customer_id", rsd).alias("n_customers"))
+    return clean.groupBy("year", "month").agg(approx_distinct("customer_id", lg_k).alias("n_customers"))
 
 
 def approx_order_value_quantiles(
