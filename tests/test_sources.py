@@ -166,3 +166,25 @@ def test_workbook_table_decodes_every_file(spark, sf_small):
     assert rows.where(F.col("row_no") < 2).count() == 0
     keys = rows.groupBy("file_name", "row_no").count().where("count > 1")
     assert keys.count() == 0
+
+
+def test_every_export_record_is_ingested_or_quarantined(spark, odd_tables):
+    import csv as pycsv
+
+    exports = spark.read.parquet(table_path(odd_tables, "csv_exports"))
+    parsed = csv_text.parse_csv_files(exports)
+    accepted = csv_text.typed_records(parsed)
+    rejected = csv_text.rejected_records(parsed)
+    expected_ok, expected_bad = [], []
+    for row in exports.collect():
+        records = [r for r in pycsv.reader(io.StringIO(row["body"], newline="")) if r]
+        header, body = records[0], records[1:]
+        for no, fields in enumerate(body, start=1):
+            if len(fields) == len(header):
+                rec = dict(zip(header, fields))
+                expected_ok.append((row["file_name"], rec["InvoiceNo"] or None, rec["StockCode"] or None))
+            else:
+                expected_bad.append((row["file_name"], no, len(fields)))
+    got_ok = [(r["file_name"], r["invoice_no"], r["stock_code"]) for r in accepted.collect()]
+    assert sorted(got_ok, key=sort_key) == sorted(expected_ok, key=sort_key)
+    assert sorted(tuple(r) for r in rejected.collect()) == sorted(expected_bad)

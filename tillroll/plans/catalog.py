@@ -301,7 +301,11 @@ def csv_export_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the exported CSV files into one raw lines table."""
     folder = job_folder(spark, "csv_export_ingest_job", _source(tables_dir, "csv_exports"))
     return jobs.csv_export_ingest_job(
-        csv_exports(spark, tables_dir), f"{folder}/raw", f"{folder}/quarantine", f"{folder}/rejected_files"
+        csv_exports(spark, tables_dir),
+        f"{folder}/raw",
+        f"{folder}/quarantine",
+        f"{folder}/rejected_files",
+        f"{folder}/parsed",
     )
 
 

@@ -112,7 +112,7 @@ def sales_batch_job(
 
 
 def csv_export_ingest_job(
-    exports: DataFrame, raw_path: str, quarantine_path: str, rejected_files_path: str
+    exports: DataFrame, raw_path: str, quarantine_path: str, rejected_files_path: str, parsed_path: str
 ) -> DataFrame:
     """Ingest exported CSV files (rows of file_name, body) into one raw lines table.
 
@@ -121,16 +121,15 @@ def csv_export_ingest_job(
     number; files whose header is not the eight export names go to
     ``rejected_files_path``; neither stops the other files. The parsed records are
     written once to the raw table and the two quarantine tables, each replacing earlier
-    output, and the raw table is returned as read back.
+    output, and the raw table is returned as read back. The files are parsed once: the
+    parsed records are stored at ``parsed_path`` and the three tables are cut from them.
     """
     spark = exports.sparkSession
-    check_separate(raw=raw_path, quarantine=quarantine_path, rejected_files=rejected_files_path)
-    parsed = csv_text.parse_csv_files(exports)
-    # Parse once: the parsed records are stored, then split into the three tables.
-    staging = f"{raw_path.rstrip('/')}_parsed"
-    check_separate(raw=raw_path, staging=staging, quarantine=quarantine_path)
-    tables.write_parquet(parsed, staging)
-    parsed = spark.read.parquet(staging)
+    check_separate(
+        raw=raw_path, quarantine=quarantine_path, rejected_files=rejected_files_path, parsed=parsed_path
+    )
+    tables.write_parquet(csv_text.parse_csv_files(exports), parsed_path)
+    parsed = spark.read.parquet(parsed_path)
     tables.write_parquet(csv_text.typed_records(parsed), raw_path)
     tables.write_parquet(csv_text.rejected_records(parsed), quarantine_path)
     tables.write_parquet(csv_text.rejected_files(parsed), rejected_files_path)
