@@ -78,3 +78,17 @@ def test_all_sources_kpis_equal_kpis_of_the_union(spark, odd_tables):
     for p in reversed(parts[:3]):
         union = union.unionByName(raw_lines_of(p))
     assert spark_rows(got) == spark_rows(metrics.kpi_summary(cleaning.clean_sales(union)))
+
+
+def test_run_pipeline_from_csv_matches_parquet_source(spark, odd_tables, scratch):
+    from tillroll.sources import csv_text
+
+    source = table_path(odd_tables, "invoice_lines")
+    from_parquet = jobs.run_pipeline(spark, source, f"{scratch}/a_raw", f"{scratch}/a_clean")
+    csv_source = f"{scratch}/csv_source"
+    csv_text.write_csv(read_invoice_lines(spark, source), csv_source)
+    from_csv = jobs.run_pipeline(spark, csv_source, f"{scratch}/b_raw", f"{scratch}/b_clean", source_format="csv")
+    assert from_parquet["profile"].first()["n_rows"] == from_csv["profile"].first()["n_rows"]
+    for name in ("kpi_summary", "top_products_by_revenue", "monthly_revenue", "top_customers"):
+        assert spark_rows(from_parquet[name]) == spark_rows(from_csv[name]), name
+    assert_same(from_parquet["kpi_summary"], KPI_SUMMARY_SQL, odd_tables)

@@ -12,7 +12,7 @@ import re
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, metrics
+from tillroll.operators import cleaning, metrics, profiling
 from tillroll.schema import RAW_COLUMNS, RAW_SCHEMA
 from tillroll.sources import csv_text, tables, workbooks
 
@@ -168,3 +168,48 @@ def all_sources_kpi_summary(sources: list[DataFrame], clean_path: str) -> DataFr
         combined = combined.unionByName(raw_lines_of(other))
     stored = tables.store_and_verify(cleaning.clean_sales(combined), clean_path)
     return metrics.kpi_summary(stored)
+
+
+def run_pipeline(
+    spark: SparkSession,
+    source: str,
+    archive_path: str,
+    clean_path: str,
+    source_format: str = "parquet",
+) -> dict[str, DataFrame]:
+    """The whole analysis: load, profile, archive, clean, store, read back and analyse.
+
+    ``source`` is a Parquet table of raw lines or, with ``source_format="csv"``, a CSV
+    folder with the export header names. The raw lines are profiled while they are
+    archived as CSV; the clean lines are stored as Parquet once, their read-back count
+    checked; every analysis then reads the stored table, so cleaning runs once. Returns
+    the profile, the KPIs and every breakdown by name.
+    """
+    check_separate(source=source, archive=archive_path, clean=clean_path)
+    if source_format == "csv":
+        raw = csv_text.read_csv(spark, source)
+    elif source_format == "parquet":
+        raw = tables.read_invoice_lines(spark, source)
+    else:
+        raise ValueError(f"unknown source format {source_format!r}")
+
+    profile = Observation("raw_profile")
+    observed = raw.observe(
+        profile,
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in RAW_COLUMNS],
+    )
+    csv_text.write_csv(observed, archive_path)
+    stored = tables.store_and_verify(cleaning.clean_sales(raw), clean_path)
+    return {
+        "profile": spark.createDataFrame([profile.get]),
+        "kpi_summary": metrics.kpi_summary(stored),
+        "top_products_by_quantity": metrics.top_products_by_quantity(stored),
+        "top_products_by_revenue": metrics.top_products_by_revenue(stored),
+        "revenue_by_country": metrics.revenue_by_country(stored),
+        "revenue_by_foreign_country": metrics.revenue_by_foreign_country(stored),
+        "country_revenue_share": metrics.country_revenue_share(stored),
+        "monthly_revenue": metrics.monthly_revenue(stored),
+        "top_customers": metrics.top_customers(stored),
+        "preview": profiling.preview(stored),
+    }
