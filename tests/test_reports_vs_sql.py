@@ -1,4 +1,4 @@
-"""Every exactly defined report equals its reference SQL run in DuckDB."""
+"""Every exactly defined report equals its DuckDB statement."""
 
 from __future__ import annotations
 

@@ -188,3 +188,23 @@ def test_every_export_record_is_ingested_or_quarantined(spark, odd_tables):
     got_ok = [(r["file_name"], r["invoice_no"], r["stock_code"]) for r in accepted.collect()]
     assert sorted(got_ok, key=sort_key) == sorted(expected_ok, key=sort_key)
     assert sorted(tuple(r) for r in rejected.collect()) == sorted(expected_bad)
+
+
+def test_workbook_folder_matches_workbook_table(spark, sf_small, scratch):
+    import os
+
+    table = spark.read.parquet(table_path(sf_small, "workbook_files"))
+    os.makedirs(f"{scratch}/books/sub")
+    for i, row in enumerate(table.collect()):
+        with open(f"{scratch}/books/sub/book{i}.xlsx", "wb") as f:
+            f.write(row["body"])
+    from_folder = workbooks.read_workbook_folder(spark, f"{scratch}/books").drop("file_name")
+    from_table = workbooks.read_workbooks(table).drop("file_name")
+    assert spark_rows(from_folder) == spark_rows(from_table)
+
+
+def test_infer_schema_of_a_csv_folder(spark, sf_small, scratch):
+    raw = read_invoice_lines(spark, table_path(sf_small, "invoice_lines"))
+    csv_text.write_csv(raw, f"{scratch}/csv")
+    kinds = {r["name"]: r["type"] for r in csv_text.infer_csv_folder_schema(spark, f"{scratch}/csv").collect()}
+    assert kinds["Quantity"] == "int" and kinds["CustomerID"] == "double" and kinds["StockCode"] == "string"

@@ -1,4 +1,4 @@
-"""Feed jobs: results after the whole feed equal the reference SQL, restarts lose nothing."""
+"""Feed jobs: results after the whole feed equal their DuckDB statements; restarts lose nothing."""
 
 from __future__ import annotations
 

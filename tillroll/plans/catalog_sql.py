@@ -1,4 +1,4 @@
-"""Reference SQL for the reports of ``catalog``, in DuckDB's dialect.
+"""What the reports of ``catalog`` return, stated as DuckDB SQL.
 
 Each constant states what one report returns, over the raw tables registered as views
 under their table names (``invoice_lines``). Tests run these statements in DuckDB and
@@ -296,7 +296,7 @@ FROM totals
 AVERAGE_ORDER_VALUE_SQL = f"SELECT avg_order_value FROM ({KPI_SUMMARY_SQL})"
 AVERAGE_ORDER_UNITS_SQL = f"SELECT avg_order_units FROM ({KPI_SUMMARY_SQL})"
 
-# Report name -> reference SQL, for every report whose result is fixed exactly.
+# Report name -> its DuckDB statement, for every report whose result is fixed exactly.
 REPORT_SQL = {
     "raw_row_count": RAW_ROW_COUNT_SQL,
     "null_counts": NULL_COUNTS_SQL,

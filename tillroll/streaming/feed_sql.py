@@ -1,4 +1,4 @@
-"""Reference SQL for the feed jobs, in DuckDB's dialect, over the view ``line_feed``.
+"""What the feed jobs return, stated as DuckDB SQL over the view ``line_feed``.
 
 The statements describe the result after the whole feed has been processed: the first
 message (smallest offset) of every distinct JSON-object payload is accepted, and the
