@@ -124,8 +124,14 @@ def revenue_by_foreign_country(
 def country_revenue_share(clean: DataFrame) -> DataFrame:
     """Each country's revenue and its percentage of total revenue (2 places)."""
     per_country = clean.groupBy("country").agg(revenue().alias("revenue"))
+    # The total is bound to a column once, so the rounding below, which reads it
+    # several times, does not plan the subquery several times.
     total = per_country.agg(F.sum("revenue").cast(MONEY_TYPE)).scalar()
-    return per_country.withColumn("share_pct", percentage("revenue", total))
+    return (
+        per_country.withColumn("_total", total)
+        .withColumn("share_pct", percentage("revenue", "_total"))
+        .drop("_total")
+    )
 
 
 def monthly_revenue(clean: DataFrame) -> DataFrame:
