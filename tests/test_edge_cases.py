@@ -105,3 +105,13 @@ def test_rankings_run_as_top_k_without_python(clean):
     for df in (metrics.kpi_summary(clean), metrics.country_kpis(clean), cleaning.rejected_lines(clean.limit(0))):
         p = _plan(df)
         assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_share_plans_its_total_once(clean):
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        metrics.country_revenue_share(clean).explain("formatted")
+    assert out.getvalue().count("Subquery:") == 1

@@ -259,14 +259,14 @@ def product_count(clean: DataFrame) -> DataFrame:
 
 def average_order_value(clean: DataFrame) -> DataFrame:
     """Mean revenue per order, 2 places: total revenue over distinct orders."""
-    return clean.agg(order_value(revenue(), distinct_count("invoice_no")).alias("avg_order_value"))
+    totals = clean.agg(revenue().alias("_revenue"), distinct_count("invoice_no").alias("_orders"))
+    return totals.select(order_value("_revenue", "_orders").alias("avg_order_value"))
 
 
 def average_order_units(clean: DataFrame) -> DataFrame:
     """Mean units per order, 1 place: total units over distinct orders."""
-    return clean.agg(
-        order_units(units(), distinct_count("invoice_no")).cast(UNITS_AVG_TYPE).alias("avg_order_units")
-    )
+    totals = clean.agg(units().alias("_units"), distinct_count("invoice_no").alias("_orders"))
+    return totals.select(order_units("_units", "_orders").cast(UNITS_AVG_TYPE).alias("avg_order_units"))
 
 
 KPI_COLUMNS = [
