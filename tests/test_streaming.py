@@ -62,6 +62,10 @@ def test_restart_between_files_gives_the_same_rows(spark, sf_small, scratch):
         feed.clean_accepted_lines(accepted, f"{out}/clean", f"{out}/ck/clean").awaitTermination()
         lines = feed.read_clean_lines(spark, f"{out}/clean", stream=True)
         reports.monthly_revenue(lines, f"{out}/monthly", f"{out}/ck/monthly").awaitTermination()
+        lines = feed.read_clean_lines(spark, f"{out}/clean", stream=True)
+        reports.top_customers(lines, f"{out}/top_customers", f"{out}/ck/top_customers", n=5).awaitTermination()
+        lines = feed.read_clean_lines(spark, f"{out}/clean", stream=True)
+        reports.top_products_by_revenue(lines, f"{out}/top_products", f"{out}/ck/top_products", n=5).awaitTermination()
 
     os.makedirs(feed_dir)
     for i, part in enumerate(parts):
@@ -72,9 +76,12 @@ def test_restart_between_files_gives_the_same_rows(spark, sf_small, scratch):
     accepted = feed.accepted_lines(feed.read_accepted(spark, f"{out}/accepted")).drop("event_time")
     assert_same(accepted, STREAM_INGEST_JOB_SQL, sf_small, tables=("line_feed",))
     assert_same(feed.read_clean_lines(spark, f"{out}/clean"), STREAM_CLEAN_LINES_SQL, sf_small, tables=("line_feed",))
-    monthly = spark.read.parquet(f"{out}/monthly")
-    batch = metrics.monthly_revenue(feed.read_clean_lines(spark, f"{out}/clean").drop("msg_offset"))
-    assert spark_rows(monthly) == spark_rows(batch)
+    clean = feed.read_clean_lines(spark, f"{out}/clean").drop("msg_offset")
+    assert spark_rows(spark.read.parquet(f"{out}/monthly")) == spark_rows(metrics.monthly_revenue(clean))
+    assert spark_rows(spark.read.parquet(f"{out}/top_customers")) == spark_rows(metrics.top_customers(clean, 5))
+    assert spark_rows(spark.read.parquet(f"{out}/top_products")) == spark_rows(
+        metrics.top_products_by_revenue(clean, 5)
+    )
 
 
 def test_late_lines_are_more_than_a_day_late(spark, sf_small):

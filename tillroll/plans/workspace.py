@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Version of the folder layout jobs write; a new layout never reads an older one's state.
-LAYOUT_VERSION = "2"
+LAYOUT_VERSION = "3"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

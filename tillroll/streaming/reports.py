@@ -4,10 +4,14 @@ Each report is one streaming query over the clean-lines table (read as a stream
 committed files) with its own checkpoint, so it resumes after a restart without loss
 or double counting.
 
-* Grouped revenue (months, countries, customers, products) is a streaming aggregation
-  whose state holds one running sum per group. In complete mode every micro-batch hands
-  the whole current result to ``foreachBatch``, which replaces the report table; a
-  replayed batch writes the same table again.
+* Grouped revenue is a streaming aggregation whose state holds one running sum per
+  group. Months and countries are few, so in complete mode every micro-batch hands the
+  whole current result to ``foreachBatch``, which replaces the report table.
+* Top customers and top products use update mode: a micro-batch sees only the groups
+  whose sums changed. Clean line totals are never negative, so running sums only grow
+  and a group outside the current top n can enter it only by being updated; the new top
+  n is therefore the top n of the previous top n and the updated groups. The updates
+  carry running totals, not increments, so replaying a micro-batch gives the same table.
 * The KPIs need exact distinct counts, which streaming aggregations do not offer. The
   distinct orders, customers and products are counted by a streaming deduplication on
   (kind, key) - its state is the set of keys seen - followed by a count per kind; the
@@ -23,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,18 +73,51 @@ def revenue_by_country(lines: DataFrame, path: str, checkpoint: str) -> Streamin
     return _start_complete(agg, path, checkpoint, shape)
 
 
+def _merge_top_n(path: str, measure: str, keys: list[str], n: int) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer keeping the exact top ``n`` from update-mode running sums."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        updated = batch.select(*keys, measure)
+        try:
+            # At most n rows: the previous top n, taken to the driver to be merged.
+            previous = spark.read.parquet(path).select(*keys, measure).collect()
+        except AnalysisException:
+            previous = []
+        current = updated
+        if previous:
+            prior = spark.createDataFrame(previous, updated.schema)
+            # A group updated in this batch carries its new running sum; drop its old row.
+            current = prior.join(updated.select(*keys), on=[prior[k].eqNullSafe(updated[k]) for k in keys],
+                                 how="left_anti").unionByName(updated)
+        top = top_ranked(current, measure, keys, n)
+        rows = top.collect()
+        spark.createDataFrame(rows, top.schema).write.mode("overwrite").parquet(path)
+
+    return write
+
+
+def _start_top_n(lines: DataFrame, keys: list[str], path: str, checkpoint: str, n: int,
+                 available_now: bool = True) -> StreamingQuery:
+    agg = lines.groupBy(*keys).agg(metrics.revenue().alias("revenue"))
+    writer = (
+        agg.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_merge_top_n(path, "revenue", keys, n))
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def top_customers(lines: DataFrame, path: str, checkpoint: str, n: int = 10) -> StreamingQuery:
-    """The ``n`` customers with the highest revenue."""
-    agg = lines.groupBy("customer_id").agg(metrics.revenue().alias("revenue"))
-    return _start_complete(agg, path, checkpoint, lambda b: top_ranked(b, "revenue", ["customer_id"], n))
+    """The ``n`` customers with the highest revenue, kept exactly from updated sums."""
+    return _start_top_n(lines, ["customer_id"], path, checkpoint, n)
 
 
 def top_products_by_revenue(lines: DataFrame, path: str, checkpoint: str, n: int = 10) -> StreamingQuery:
     """The ``n`` products (stock code with description) with the highest revenue."""
-    agg = lines.groupBy("stock_code", "description").agg(metrics.revenue().alias("revenue"))
-    return _start_complete(
-        agg, path, checkpoint, lambda b: top_ranked(b, "revenue", ["stock_code", "description"], n)
-    )
+    return _start_top_n(lines, ["stock_code", "description"], path, checkpoint, n)
 
 
 def kpi_totals(lines: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
