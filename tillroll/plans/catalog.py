@@ -374,9 +374,14 @@ def stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed messages whose payload is not one JSON object."""
+    """Feed messages whose payload is not one JSON object, from the quarantine table."""
     folder = _ingested(spark, tables_dir)
-    return feed.quarantined_messages(feed.read_messages(spark, f"{folder}/messages"))
+    feed.quarantine_messages(
+        feed.read_messages(spark, f"{folder}/messages", stream=True),
+        f"{folder}/quarantine",
+        f"{folder}/checkpoints/quarantine",
+    ).awaitTermination()
+    return read_or_empty(spark, f"{folder}/quarantine", feed.QUARANTINE_SCHEMA)
 
 
 def feed_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

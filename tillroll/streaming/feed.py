@@ -5,7 +5,7 @@ so a restart at any point resumes where it stopped:
 
 1. ``ingest_messages`` (stateless): every message is stored with a flag saying whether
    its payload is one JSON object, through Spark's exactly-once file sink. Messages
-   that are not are the quarantine.
+   that are not go on to the quarantine table (``quarantine_messages``).
 2. ``accept_first_copies``: among JSON-object messages, the first copy (smallest
    offset) of each distinct payload text is accepted and its eight raw fields are
    parsed; later copies are redeliveries.
@@ -110,6 +110,21 @@ def quarantined_messages(messages: DataFrame) -> DataFrame:
     return messages.where(~F.col("is_object")).select("msg_offset", "arrival_time", "payload")
 
 
+QUARANTINE_SCHEMA = "msg_offset bigint, arrival_time timestamp_ntz, payload string"
+
+
+def quarantine_messages(messages: DataFrame, quarantine_path: str, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Start the query appending quarantined messages to the quarantine table."""
+    writer = (
+        quarantined_messages(messages)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    return _trigger(writer, available_now).start(quarantine_path)
+
+
 # Write-once batches ---------------------------------------------------------------------
 
 
