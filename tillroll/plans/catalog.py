@@ -8,6 +8,8 @@ driver. Jobs that store tables write under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approximate, cleaning, metrics, profiling
@@ -332,6 +334,16 @@ def workbook_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # committed output. Running a report again adds nothing that was already counted.
 
 
+_feed_locks: dict[str, threading.Lock] = {}
+_feed_locks_guard = threading.Lock()
+
+
+def _feed_lock(folder: str) -> threading.Lock:
+    """One lock per feed folder: a checkpoint may serve only one running query at a time."""
+    with _feed_locks_guard:
+        return _feed_locks.setdefault(folder, threading.Lock())
+
+
 def _feed_folder(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     source = _source(tables_dir, "line_feed")
     return source, job_folder(spark, "line_feed", source)
@@ -340,30 +352,35 @@ def _feed_folder(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
 def _ingested(spark: SparkSession, tables_dir: str) -> str:
     """Run the message and acceptance queries until the feed is drained."""
     source, folder = _feed_folder(spark, tables_dir)
-    feed.ingest_messages(
-        feed.read_feed_stream(spark, source), f"{folder}/messages", f"{folder}/checkpoints/messages"
-    ).awaitTermination()
-    feed.accept_first_copies(
-        feed.read_messages(spark, f"{folder}/messages", stream=True),
-        f"{folder}/accepted",
-        f"{folder}/checkpoints/accepted",
-    ).awaitTermination()
+    with _feed_lock(folder):
+        feed.ingest_messages(
+            feed.read_feed_stream(spark, source), f"{folder}/messages", f"{folder}/checkpoints/messages"
+        ).awaitTermination()
+        feed.accept_first_copies(
+            feed.read_messages(spark, f"{folder}/messages", stream=True),
+            f"{folder}/accepted",
+            f"{folder}/checkpoints/accepted",
+        ).awaitTermination()
     return folder
 
 
 def _cleaned(spark: SparkSession, tables_dir: str) -> str:
     """Run the feed queries up to the clean lines."""
     folder = _ingested(spark, tables_dir)
-    feed.clean_accepted_lines(
-        feed.read_accepted(spark, f"{folder}/accepted", stream=True), f"{folder}/clean", f"{folder}/checkpoints/clean"
-    ).awaitTermination()
+    with _feed_lock(folder):
+        feed.clean_accepted_lines(
+            feed.read_accepted(spark, f"{folder}/accepted", stream=True),
+            f"{folder}/clean",
+            f"{folder}/checkpoints/clean",
+        ).awaitTermination()
     return folder
 
 
 def _report(spark: SparkSession, tables_dir: str, name: str, start) -> DataFrame:
     folder = _cleaned(spark, tables_dir)
-    lines = feed.read_clean_lines(spark, f"{folder}/clean", stream=True)
-    start(lines, f"{folder}/{name}", f"{folder}/checkpoints/{name}").awaitTermination()
+    with _feed_lock(folder):
+        lines = feed.read_clean_lines(spark, f"{folder}/clean", stream=True)
+        start(lines, f"{folder}/{name}", f"{folder}/checkpoints/{name}").awaitTermination()
     return read_or_empty(spark, f"{folder}/{name}", reports.REPORT_SCHEMAS[name])
 
 
@@ -376,11 +393,12 @@ def stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed messages whose payload is not one JSON object, from the quarantine table."""
     folder = _ingested(spark, tables_dir)
-    feed.quarantine_messages(
-        feed.read_messages(spark, f"{folder}/messages", stream=True),
-        f"{folder}/quarantine",
-        f"{folder}/checkpoints/quarantine",
-    ).awaitTermination()
+    with _feed_lock(folder):
+        feed.quarantine_messages(
+            feed.read_messages(spark, f"{folder}/messages", stream=True),
+            f"{folder}/quarantine",
+            f"{folder}/checkpoints/quarantine",
+        ).awaitTermination()
     return read_or_empty(spark, f"{folder}/quarantine", feed.QUARANTINE_SCHEMA)
 
 
@@ -401,8 +419,9 @@ def stream_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted messages that arrived more than a day after the sale."""
     folder = _ingested(spark, tables_dir)
-    accepted = feed.read_accepted(spark, f"{folder}/accepted", stream=True)
-    reports.late_lines(accepted, f"{folder}/late_lines", f"{folder}/checkpoints/late_lines").awaitTermination()
+    with _feed_lock(folder):
+        accepted = feed.read_accepted(spark, f"{folder}/accepted", stream=True)
+        reports.late_lines(accepted, f"{folder}/late_lines", f"{folder}/checkpoints/late_lines").awaitTermination()
     return read_or_empty(spark, f"{folder}/late_lines", reports.LATE_LINES_SCHEMA)
 
 
@@ -434,9 +453,10 @@ def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_sales_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six shop KPIs kept current from the feed."""
     folder = _cleaned(spark, tables_dir)
-    for name, start in (("kpi_totals", reports.kpi_totals), ("kpi_counts", reports.kpi_distinct_counts)):
-        lines = feed.read_clean_lines(spark, f"{folder}/clean", stream=True)
-        start(lines, f"{folder}/{name}", f"{folder}/checkpoints/{name}").awaitTermination()
+    with _feed_lock(folder):
+        for name, start in (("kpi_totals", reports.kpi_totals), ("kpi_counts", reports.kpi_distinct_counts)):
+            lines = feed.read_clean_lines(spark, f"{folder}/clean", stream=True)
+            start(lines, f"{folder}/{name}", f"{folder}/checkpoints/{name}").awaitTermination()
     return reports.kpi_report(spark, f"{folder}/kpi_totals", f"{folder}/kpi_counts")
 
 
