@@ -115,3 +115,20 @@ def test_share_plans_its_total_once(clean):
     with contextlib.redirect_stdout(out):
         metrics.country_revenue_share(clean).explain("formatted")
     assert out.getvalue().count("Subquery:") == 1
+
+
+def test_full_ranking_matches_a_single_window(spark, sf_small):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tillroll.operators.ranking import ranking_order, top_ranked
+    from tillroll.plans import catalog
+
+    per_code = catalog.clean_lines(spark, sf_small).groupBy("stock_code").agg(metrics.units().alias("units"))
+    spread = per_code.repartition(5)
+    ranked = top_ranked(spread, "units", ["stock_code"], None)
+    order = ranking_order("units", ["stock_code"])
+    expected = per_code.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    got = {(r["stock_code"], r["rank"]) for r in ranked.collect()}
+    assert got == {(r["stock_code"], r["rank"]) for r in expected.collect()}
+    assert sorted(r for _, r in got) == list(range(1, len(got) + 1))

@@ -92,3 +92,16 @@ def test_run_pipeline_from_csv_matches_parquet_source(spark, odd_tables, scratch
     for name in ("kpi_summary", "top_products_by_revenue", "monthly_revenue", "top_customers"):
         assert spark_rows(from_parquet[name]) == spark_rows(from_csv[name]), name
     assert_same(from_parquet["kpi_summary"], KPI_SUMMARY_SQL, odd_tables)
+
+
+def test_rejected_lines_cover_input_read_from_many_files(spark, odd_tables, scratch):
+    raw = read_invoice_lines(spark, table_path(odd_tables, "invoice_lines"))
+    raw.repartition(7).write.parquet(f"{scratch}/split")
+    split = read_invoice_lines(spark, f"{scratch}/split")
+    assert split.rdd.getNumPartitions() > 1
+    rejected = cleaning.rejected_lines(split)
+    kept = cleaning.drop_duplicate_lines(cleaning.keep_valid(split))
+    assert spark_rows(rejected.drop("reason").unionByName(kept)) == spark_rows(raw)
+    assert rejected.where("reason = 'duplicate'").count() == (
+        cleaning.keep_valid(split).count() - kept.count()
+    )
