@@ -23,7 +23,7 @@ def _skewed_tables(spark, odd_tables, scratch) -> str:
     raw = read_invoice_lines(spark, table_path(odd_tables, "invoice_lines"))
     n = raw.count()
     hot_line = raw.where("customer_id IS NOT NULL AND quantity > 0 AND unit_price > 0").limit(1)
-    copies = hot_line.crossJoin(spark.range(n // 2).select()).select(*raw.columns)
+    copies = hot_line.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(n // 2)))).drop("_copy")
     hot_key = raw.withColumn("country", F.lit("United Kingdom")).withColumn("customer_id", F.lit(12001.0))
     folder = f"{scratch}/skewed"
     raw.unionByName(copies).unionByName(hot_key).repartition(6).write.parquet(f"{folder}/invoice_lines.parquet")
