@@ -90,13 +90,20 @@ def test_late_lines_are_more_than_a_day_late(spark, sf_small):
 
 
 def test_daily_revenue_covers_closed_days_only(spark, sf_small):
-    daily = catalog.stream_daily_revenue(spark, sf_small)
+    """The feed is one file, so one micro-batch: every line counts, and the days that
+    close are those ending at least a week before the latest sale."""
+    import datetime as dt
+
+    daily = {r["day"]: (r["revenue"], r["n_orders"]) for r in catalog.stream_daily_revenue(spark, sf_small).collect()}
     lines = catalog.stream_clean_lines(spark, sf_small).where(F.col("invoice_date").isNotNull())
+    latest = lines.agg(F.max("invoice_date")).first()[0]
     by_day = lines.groupBy(F.to_date("invoice_date").alias("day")).agg(
         F.sum("line_total").cast("decimal(28,2)").alias("revenue"),
         F.count_distinct("invoice_no").alias("n_orders"),
     )
-    joined = daily.join(by_day, "day", "left_anti")
-    assert joined.count() == 0
-    for row in daily.join(by_day.withColumnsRenamed({"revenue": "r", "n_orders": "o"}), "day").collect():
-        assert row["revenue"] <= row["r"] and row["n_orders"] <= row["o"]
+    closed = {
+        r["day"]: (r["revenue"], r["n_orders"])
+        for r in by_day.collect()
+        if dt.datetime.combine(r["day"], dt.time()) + dt.timedelta(days=1) <= latest - dt.timedelta(days=7)
+    }
+    assert daily == closed
