@@ -105,3 +105,15 @@ def test_rejected_lines_cover_input_read_from_many_files(spark, odd_tables, scra
     assert rejected.where("reason = 'duplicate'").count() == (
         cleaning.keep_valid(split).count() - kept.count()
     )
+
+
+def test_submit_writes_every_analysis(spark, odd_tables, scratch):
+    from tillroll.plans import submit
+
+    submit.main([
+        "--source", table_path(odd_tables, "invoice_lines"),
+        "--archive", f"{scratch}/raw_csv", "--clean", f"{scratch}/clean", "--report", f"{scratch}/report",
+    ])
+    kpis = spark.read.parquet(f"{scratch}/report/kpi_summary")
+    assert_same(kpis, KPI_SUMMARY_SQL, odd_tables)
+    assert spark.read.parquet(f"{scratch}/report/top_customers").count() == 10

@@ -1,8 +1,9 @@
 """End-to-end batch jobs: they read sources, store tables and report what they stored.
 
 Every job takes its source and output paths as arguments (any file system Spark can
-reach), replaces earlier output at those paths, and returns lazily evaluable results
-read back from what it stored, so the numbers it reports are the numbers on disk.
+reach), replaces earlier output at those paths, and returns results read back from what
+it stored, so the numbers it reports are the numbers on disk. Tables are returned as
+lazy DataFrames; the one-row batch report is fixed when the job ends.
 """
 
 from __future__ import annotations
