@@ -3,7 +3,8 @@
 Operators that run Python on the executors (workbook decoding, CSV export parsing and
 the feed's stateful deduplication) need this package on the workers. When it is not
 installed there, it is zipped once per driver process and added to the session with
-``SparkContext.addPyFile``, which is what ``--py-files`` does at submit time.
+``SparkContext.addPyFile``, which is what ``--py-files`` does at submit time. Set
+``TILLROLL_INSTALLED_ON_WORKERS=1`` where the package is installed on every worker.
 """
 
 from __future__ import annotations
