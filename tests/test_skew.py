@@ -42,7 +42,7 @@ def test_reports_exact_under_skew(spark, odd_tables, scratch):
 
 def test_hot_copies_are_merged_before_the_shuffle(spark, odd_tables, scratch):
     folder = _skewed_tables(spark, odd_tables, scratch)
-    clean = catalog.clean_sales(spark, folder)
+    clean = cleaning.clean_sales(catalog.invoice_lines(spark, folder))
     plan = clean._jdf.queryExecution().executedPlan().toString()
     # A partial aggregate below the exchange merges copies inside each task.
     exchange = plan.index("Exchange hashpartitioning")

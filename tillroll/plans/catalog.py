@@ -1,21 +1,29 @@
 """Named reports over a folder of the shop's Parquet tables.
 
 Each function takes a Spark session and the folder holding the tables (one
-``<name>.parquet`` per table) and returns a lazy DataFrame. Reports on clean sales read
-``invoice_lines`` and clean it with ``clean_sales``; nothing is collected to the Spark
-driver. Jobs that store tables write under the session's checkpoint folder.
+``<name>.parquet`` per table) and returns a lazy DataFrame; nothing is collected to the
+Spark driver. Jobs that store tables write under the session's checkpoint folder.
+
+Reports on clean sales read the clean table stored once per source: the first report
+cleans ``invoice_lines`` with ``clean_sales`` and stores the result as Parquet; later
+reports read that table instead of repeating the scan and the deduplication shuffle.
+The stored table's folder is named after a fingerprint of the source files and a digest
+of the cleaning code, so a changed source or changed cleaning rules build a new one.
 """
 
 from __future__ import annotations
 
+import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll import schema
+from tillroll.functions import columns
 from tillroll.operators import approximate, cleaning, metrics, profiling
 from tillroll.plans import jobs
-from tillroll.plans.workspace import job_folder
-from tillroll.sources import csv_text
+from tillroll.plans.workspace import committed, job_folder, source_fingerprint
+from tillroll.sources import csv_text, tables
 from tillroll.sources.tables import read_invoice_lines, read_or_empty, read_table, table_path
 from tillroll.streaming import feed, reports
 
@@ -25,9 +33,36 @@ def invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_invoice_lines(spark, table_path(tables_dir, "invoice_lines"))
 
 
+def _code_digest(*modules) -> str:
+    digest = hashlib.sha1()
+    for module in modules:
+        with open(module.__file__, "rb") as f:
+            digest.update(f.read())
+    return digest.hexdigest()[:12]
+
+
+# Digest of the code that defines the clean table.
+CLEANING_CODE = _code_digest(cleaning, columns, schema)
+
+_folder_locks: dict[str, threading.Lock] = {}
+_folder_locks_guard = threading.Lock()
+
+
+def _folder_lock(folder: str) -> threading.Lock:
+    """One lock per output folder, so concurrent calls in one process never race on it."""
+    with _folder_locks_guard:
+        return _folder_locks.setdefault(folder, threading.Lock())
+
+
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean sales table of a folder of tables."""
-    return cleaning.clean_sales(invoice_lines(spark, tables_dir))
+    """The clean sales table of a folder of tables, cleaned once and stored."""
+    source = table_path(tables_dir, "invoice_lines")
+    fingerprint = source_fingerprint(spark, source)
+    folder = f"{job_folder(spark, 'clean_sales', source)}/{fingerprint}-{CLEANING_CODE}"
+    with _folder_lock(folder):
+        if not committed(spark, folder):
+            tables.write_parquet(cleaning.clean_sales(invoice_lines(spark, tables_dir)), folder)
+    return spark.read.parquet(folder)
 
 
 # Profiling ------------------------------------------------------------------------------
@@ -334,16 +369,6 @@ def workbook_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # committed output. Running a report again adds nothing that was already counted.
 
 
-_feed_locks: dict[str, threading.Lock] = {}
-_feed_locks_guard = threading.Lock()
-
-
-def _feed_lock(folder: str) -> threading.Lock:
-    """One lock per feed folder: a checkpoint may serve only one running query at a time."""
-    with _feed_locks_guard:
-        return _feed_locks.setdefault(folder, threading.Lock())
-
-
 def _feed_folder(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     source = _source(tables_dir, "line_feed")
     return source, job_folder(spark, "line_feed", source)
@@ -352,7 +377,7 @@ def _feed_folder(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
 def _ingested(spark: SparkSession, tables_dir: str) -> str:
     """Run the message and acceptance queries until the feed is drained."""
     source, folder = _feed_folder(spark, tables_dir)
-    with _feed_lock(folder):
+    with _folder_lock(folder):
         feed.ingest_messages(
             feed.read_feed_stream(spark, source), f"{folder}/messages", f"{folder}/checkpoints/messages"
         ).awaitTermination()
@@ -367,7 +392,7 @@ def _ingested(spark: SparkSession, tables_dir: str) -> str:
 def _cleaned(spark: SparkSession, tables_dir: str) -> str:
     """Run the feed queries up to the clean lines."""
     folder = _ingested(spark, tables_dir)
-    with _feed_lock(folder):
+    with _folder_lock(folder):
         feed.clean_accepted_lines(
             feed.read_accepted(spark, f"{folder}/accepted", stream=True),
             f"{folder}/clean",
@@ -378,7 +403,7 @@ def _cleaned(spark: SparkSession, tables_dir: str) -> str:
 
 def _report(spark: SparkSession, tables_dir: str, name: str, start) -> DataFrame:
     folder = _cleaned(spark, tables_dir)
-    with _feed_lock(folder):
+    with _folder_lock(folder):
         lines = feed.read_clean_lines(spark, f"{folder}/clean", stream=True)
         start(lines, f"{folder}/{name}", f"{folder}/checkpoints/{name}").awaitTermination()
     return read_or_empty(spark, f"{folder}/{name}", reports.REPORT_SCHEMAS[name])
@@ -393,7 +418,7 @@ def stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed messages whose payload is not one JSON object, from the quarantine table."""
     folder = _ingested(spark, tables_dir)
-    with _feed_lock(folder):
+    with _folder_lock(folder):
         feed.quarantine_messages(
             feed.read_messages(spark, f"{folder}/messages", stream=True),
             f"{folder}/quarantine",
@@ -419,7 +444,7 @@ def stream_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted messages that arrived more than a day after the sale."""
     folder = _ingested(spark, tables_dir)
-    with _feed_lock(folder):
+    with _folder_lock(folder):
         accepted = feed.read_accepted(spark, f"{folder}/accepted", stream=True)
         reports.late_lines(accepted, f"{folder}/late_lines", f"{folder}/checkpoints/late_lines").awaitTermination()
     return read_or_empty(spark, f"{folder}/late_lines", reports.LATE_LINES_SCHEMA)
@@ -453,7 +478,7 @@ def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_sales_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six shop KPIs kept current from the feed."""
     folder = _cleaned(spark, tables_dir)
-    with _feed_lock(folder):
+    with _folder_lock(folder):
         for name, start in (("kpi_totals", reports.kpi_totals), ("kpi_counts", reports.kpi_distinct_counts)):
             lines = feed.read_clean_lines(spark, f"{folder}/clean", stream=True)
             start(lines, f"{folder}/{name}", f"{folder}/checkpoints/{name}").awaitTermination()

@@ -46,3 +46,28 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """Folder for one job's output over one source path."""
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark).rstrip('/')}/tillroll/v{LAYOUT_VERSION}/{job}/{digest}"
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` completed (its _SUCCESS marker exists)."""
+    marker, fs = _hadoop_path(spark, f"{folder.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(marker))
+
+
+def source_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short digest that changes when the files under ``path`` change.
+
+    Built from the total size and file count (one summary call to the file system) and
+    the path's modification time, which moves when files are added or replaced.
+    """
+    hpath, fs = _hadoop_path(spark, path)
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    text = f"{path}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}"
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]

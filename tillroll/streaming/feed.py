@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.cleaning import keep_valid, type_clean_lines
+from tillroll.plans.workspace import committed
 from tillroll.schema import CLEAN_SCHEMA, FEED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from tillroll.streaming.payloads import is_json_object, parsed_payload, raw_line_columns
 
@@ -128,18 +129,10 @@ def quarantine_messages(messages: DataFrame, quarantine_path: str, checkpoint: s
 # Write-once batches ---------------------------------------------------------------------
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` completed (its _SUCCESS marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
-
-
 def _write_each_batch_once(path: str, shape: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{path}/batch_id={batch_id}"
-        if _committed(batch.sparkSession, folder):
+        if committed(batch.sparkSession, folder):
             return
         shape(batch).write.mode("overwrite").parquet(folder)
 
