@@ -107,3 +107,19 @@ def test_daily_revenue_covers_closed_days_only(spark, sf_small):
         if dt.datetime.combine(r["day"], dt.time()) + dt.timedelta(days=1) <= latest - dt.timedelta(days=7)
     }
     assert daily == closed
+
+
+def test_top_n_merge_is_exact_and_survives_a_replayed_batch(spark, scratch):
+    from decimal import Decimal
+
+    path = f"{scratch}/top"
+    write = reports._merge_top_n(path, "revenue", ["customer_id"], 2)
+    schema = "customer_id int, revenue decimal(28,2)"
+    first = spark.createDataFrame([(1, Decimal("5.00")), (2, Decimal("7.00")), (3, Decimal("6.00"))], schema)
+    write(first, 0)
+    # Running sums after the second batch: 1 grew past everyone, 4 is new and small.
+    second = spark.createDataFrame([(1, Decimal("9.00")), (4, Decimal("1.00"))], schema)
+    write(second, 1)
+    write(second, 1)  # the same batch again, as after a restart
+    top = [(r["rank"], r["customer_id"], r["revenue"]) for r in spark.read.parquet(path).orderBy("rank").collect()]
+    assert top == [(1, 1, Decimal("9.00")), (2, 2, Decimal("7.00"))]
