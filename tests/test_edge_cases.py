@@ -132,3 +132,15 @@ def test_full_ranking_matches_a_single_window(spark, sf_small):
     got = {(r["stock_code"], r["rank"]) for r in ranked.collect()}
     assert got == {(r["stock_code"], r["rank"]) for r in expected.collect()}
     assert sorted(r for _, r in got) == list(range(1, len(got) + 1))
+
+
+def test_duplicate_copies_are_regenerated_in_chunks(spark):
+    # Made-up lines: one line repeated ten times, another twice, one once.
+    rows = [("1", "A", "X", 1, "2024-01-01 00:00:00", 1.0, 7.0, "Y")] * 10
+    rows += [("2", "B", None, 2, None, 2.0, 8.0, None)] * 2 + [("3", "C", "Z", 1, "bad", 3.0, 9.0, "Y")]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    out = cleaning.rejected_lines(raw, copy_chunk=3)
+    dups = sorted((r["invoice_no"], r["reason"]) for r in out.collect())
+    assert dups == [("1", "duplicate")] * 9 + [("2", "duplicate")]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan

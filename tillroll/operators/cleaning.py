@@ -141,14 +141,20 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
     ).withColumn("clean_rows", clean_rows.scalar())
 
 
-def rejected_lines(raw: DataFrame) -> DataFrame:
+# Extra copies of one line are regenerated in chunks of at most this many rows, so a
+# line repeated billions of times is expanded by many tasks, not one.
+COPY_CHUNK = 10000
+
+
+def rejected_lines(raw: DataFrame, copy_chunk: int = COPY_CHUNK) -> DataFrame:
     """The raw lines that cleaning removes, each with the first reason it fails.
 
     Filter failures are named no_customer, bad_quantity or bad_price. Among lines that
-    pass, every copy beyond the first of a group of identical lines is a duplicate. To
-    stay balanced when one line is repeated very many times, the kept copy of each group
-    is chosen by an aggregate (the smallest row id, merged map-side) and the copies are
-    found with an anti-join on the unique row id, never by gathering a group in one task.
+    pass, every copy beyond the first of a group of identical lines is a duplicate.
+    Identical lines are identical, so the duplicates are regenerated from the count of
+    each group (merged map-side, like the deduplication itself) instead of matching rows
+    back with a join: each group's extra copies are cut into chunks of at most
+    ``copy_chunk``, the chunks are spread over tasks by hash, and each chunk is expanded.
     Together with the deduplicated lines, the output covers the input as a multiset.
     """
     raw = raw.select(*RAW_COLUMNS)
@@ -157,17 +163,22 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
         .when(~has_quantity(raw), F.lit(REASON_BAD_QUANTITY))
         .when(~has_price(raw), F.lit(REASON_BAD_PRICE))
     )
-    # Row ids come from the scan (partition index and position), so both sides of the
-    # join below see the same id for the same row, also when a task is recomputed.
-    tagged = raw.withColumn("reason", reason).withColumn("_row_id", F.monotonically_increasing_id())
-    kept = (
+    tagged = raw.withColumn("reason", reason)
+    failed = tagged.where(F.col("reason").isNotNull())
+    extra = (
         tagged.where(F.col("reason").isNull())
         .groupBy(*RAW_COLUMNS)
-        .agg(F.min("_row_id").alias("_row_id"))
-        .select("_row_id")
+        .agg((F.count(F.lit(1)) - 1).alias("_extra"))
+        .where(F.col("_extra") > 0)
     )
-    return (
-        tagged.join(kept, on="_row_id", how="left_anti")
-        .withColumn("reason", F.coalesce(F.col("reason"), F.lit(REASON_DUPLICATE)))
-        .select(*RAW_COLUMNS, "reason")
+    chunk = F.lit(copy_chunk)
+    chunks = extra.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_extra") - 1) / chunk)))
+    ).withColumn("_copies", F.least(chunk, F.col("_extra") - F.col("_chunk") * chunk))
+    copies = (
+        chunks.repartition(*RAW_COLUMNS, "_chunk")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .select(*RAW_COLUMNS)
+        .withColumn("reason", F.lit(REASON_DUPLICATE))
     )
+    return failed.unionByName(copies)
