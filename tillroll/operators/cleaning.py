@@ -122,17 +122,19 @@ def clean_sales(raw: DataFrame, fmt: str | None = None) -> DataFrame:
     return type_clean_lines(drop_duplicate_lines(keep_valid(raw.select(*RAW_COLUMNS))), fmt)
 
 
-def cleaning_funnel(raw: DataFrame) -> DataFrame:
+def cleaning_funnel(raw: DataFrame, clean: DataFrame | None = None) -> DataFrame:
     """How many raw lines survive each cleaning step, as one row.
 
     The four filter counts come from one pass over the raw lines; the clean row count
-    is a scalar subquery over the deduplicated lines.
+    is a scalar subquery over ``clean`` (the clean table of ``raw`` when it is already
+    stored) or else over the deduplicated lines.
     """
     raw = raw.select(*RAW_COLUMNS)
     cust = has_customer(raw)
     qty = cust & has_quantity(raw)
     price = qty & has_price(raw)
-    clean_rows = drop_duplicate_lines(keep_valid(raw)).agg(F.count(F.lit(1)))
+    survivors = clean if clean is not None else drop_duplicate_lines(keep_valid(raw))
+    clean_rows = survivors.agg(F.count(F.lit(1)))
     return raw.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(cust).alias("after_customer"),

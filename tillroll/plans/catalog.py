@@ -132,8 +132,8 @@ def year_month_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines surviving each cleaning step."""
-    return cleaning.cleaning_funnel(invoice_lines(spark, tables_dir))
+    """Lines surviving each cleaning step; the last count reads the stored clean table."""
+    return cleaning.cleaning_funnel(invoice_lines(spark, tables_dir), clean_lines(spark, tables_dir))
 
 
 # Rankings and breakdowns ----------------------------------------------------------------
