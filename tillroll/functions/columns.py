@@ -15,7 +15,7 @@ from tillroll.schema import LINE_TOTAL_TYPE
 
 # Accepted invoice date text: 4-digit year, then one- or two-digit month, day, hour,
 # minute and second, as in "2024-1-5 8:26:00".
-INVOICE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+INVOICE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
@@ -54,7 +54,7 @@ def line_total(quantity: Column | str, unit_price: Column | str) -> Column:
     before the single rounding step (3 x 1.005 gives 3.02). Null when either input is
     null or NaN, or when the result does not fit decimal(18,2).
     """
-    price = _col(unit_price).try_cast("decimal(18,4)")
+    price = _col(unit_price).try_cast("decimal(20,4)")
     return F.round(_col(quantity).cast("decimal(10,0)") * price, 2).try_cast(LINE_TOTAL_TYPE)
 
 

@@ -27,8 +27,13 @@ DEFAULT_ACCURACY = 10000
 
 
 def approx_distinct(col: str, lg_k: int = DEFAULT_LG_K) -> Column:
-    """Estimated number of distinct values of ``col``, a null counting as one value."""
-    has_null = F.max(F.col(col).isNull().cast("int"))
+    """Estimated number of distinct values of ``col``.
+
+    A null and an empty text, which the sketch skips, count as one value each.
+    """
+    has_null = F.max(F.col(col).isNull().cast("int")) + F.coalesce(
+        F.max((F.col(col).cast("string") == "").cast("int")), F.lit(0)
+    )
     estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0))
     return (estimate + F.coalesce(has_null, F.lit(0))).cast("bigint")
 

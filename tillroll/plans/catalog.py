@@ -4,11 +4,9 @@ Each function takes a Spark session and the folder holding the tables (one
 ``<name>.parquet`` per table) and returns a lazy DataFrame; nothing is collected to the
 Spark driver. Jobs that store tables write under the session's checkpoint folder.
 
-Reports on clean sales read the clean table stored once per source: the first report
-cleans ``invoice_lines`` with ``clean_sales`` and stores the result as Parquet; later
-reports read that table instead of repeating the scan and the deduplication shuffle.
-The stored table's folder is named after a fingerprint of the source files and a digest
-of the cleaning code, so a changed source or changed cleaning rules build a new one.
+Reports on clean sales clean the current ``invoice_lines`` each time they run. To clean once
+for many reports, store the clean table (``jobs.run_pipeline`` does) and call the operators
+in ``tillroll.operators.metrics`` on it.
 """
 
 from __future__ import annotations
@@ -22,10 +20,10 @@ from tillroll import schema
 from tillroll.functions import columns
 from tillroll.operators import approximate, cleaning, metrics, profiling
 from tillroll.plans import jobs
-from tillroll.plans.workspace import committed, job_folder, source_fingerprint
+from tillroll.plans.workspace import current_generation, job_folder
 from tillroll.sources import csv_text, tables
 from tillroll.sources.tables import read_invoice_lines, read_or_empty, read_table, table_path
-from tillroll.streaming import feed, reports
+from tillroll.streaming import feed, payloads, reports
 
 
 def invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,8 +39,10 @@ def _code_digest(*modules) -> str:
     return digest.hexdigest()[:12]
 
 
-# Digest of the code that defines the clean table.
-CLEANING_CODE = _code_digest(cleaning, columns, schema)
+# Digest of the code that defines what the feed's streams store.
+FEED_CODE = _code_digest(cleaning, columns, feed, metrics, payloads, reports, schema)
+# Feed files in one micro-batch; a long feed is read in many batches.
+FEED_FILES_PER_BATCH = 1000
 
 _folder_locks: dict[str, threading.Lock] = {}
 _folder_locks_guard = threading.Lock()
@@ -55,14 +55,8 @@ def _folder_lock(folder: str) -> threading.Lock:
 
 
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean sales table of a folder of tables, cleaned once and stored."""
-    source = table_path(tables_dir, "invoice_lines")
-    fingerprint = source_fingerprint(spark, source)
-    folder = f"{job_folder(spark, 'clean_sales', source)}/{fingerprint}-{CLEANING_CODE}"
-    with _folder_lock(folder):
-        if not committed(spark, folder):
-            tables.write_parquet(cleaning.clean_sales(invoice_lines(spark, tables_dir)), folder)
-    return spark.read.parquet(folder)
+    """The clean sales lines of a folder of tables."""
+    return cleaning.clean_sales(invoice_lines(spark, tables_dir))
 
 
 # Profiling ------------------------------------------------------------------------------
@@ -370,8 +364,15 @@ def workbook_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _feed_folder(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """The feed and the folder of its streams' state.
+
+    Streams read each file once. If a file that they have read was changed or removed, they
+    start again in a new folder, from the feed as it is now.
+    """
     source = _source(tables_dir, "line_feed")
-    return source, job_folder(spark, "line_feed", source)
+    folder = f"{job_folder(spark, 'line_feed', source)}/{FEED_CODE}"
+    with _folder_lock(folder):
+        return source, current_generation(spark, source, folder)
 
 
 def _ingested(spark: SparkSession, tables_dir: str) -> str:
@@ -379,7 +380,7 @@ def _ingested(spark: SparkSession, tables_dir: str) -> str:
     source, folder = _feed_folder(spark, tables_dir)
     with _folder_lock(folder):
         feed.ingest_messages(
-            feed.read_feed_stream(spark, source), f"{folder}/messages", f"{folder}/checkpoints/messages"
+            feed.read_feed_stream(spark, source, FEED_FILES_PER_BATCH), f"{folder}/messages", f"{folder}/checkpoints/messages"
         ).awaitTermination()
         feed.accept_first_copies(
             feed.read_messages(spark, f"{folder}/messages", stream=True),

@@ -25,7 +25,7 @@ CUSTOMER_INT = (
 )
 
 LINE_TOTAL = (
-    "TRY_CAST(round(CAST(quantity AS DECIMAL(10,0)) * TRY_CAST(unit_price AS DECIMAL(18,4)), 2) "
+    "TRY_CAST(round(CAST(quantity AS DECIMAL(10,0)) * TRY_CAST(unit_price AS DECIMAL(20,4)), 2) "
     "AS DECIMAL(18,2))"
 )
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,20 @@ class OverlappingPaths(ValueError):
     """Two paths of a job lie inside each other, so one write could destroy the other."""
 
 
+def _qualified(path: str) -> str:
+    """The path with its file system and absolute folder, as the session resolves it."""
+    spark = SparkSession.getActiveSession()
+    if spark is None or re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*://[^/]", path):
+        return path
+    try:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
+    except (Py4JJavaError, PySparkException):  # no such file system in this session; compare the text
+        return path
+
+
 def _normal(path: str) -> str:
-    path = re.sub(r"^file:(//)?", "", path.strip())
+    path = re.sub(r"^file:(//)?", "", _qualified(path.strip()))
     scheme = ""
     m = re.match(r"^([a-zA-Z][a-zA-Z0-9+.-]*://[^/]*)(.*)$", path)
     if m:

@@ -9,6 +9,7 @@ second copy, and two sources never share a folder.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import tempfile
 
@@ -60,14 +61,33 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return bool(fs.exists(marker))
 
 
-def source_fingerprint(spark: SparkSession, path: str) -> str:
-    """A short digest that changes when the files under ``path`` change.
+def _source_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Length and modification time of every file under ``path``."""
+    hpath, fs = _hadoop_path(spark, path)
+    found, files = fs.listFiles(hpath, True), {}
+    while found.hasNext():
+        status = found.next()
+        files[status.getPath().toString()] = f"{status.getLen()}:{status.getModificationTime()}"
+    return files
+
 
-    Built from the total size and file count (one summary call to the file system) and
-    the path's modification time, which moves when files are added or replaced.
+def current_generation(spark: SparkSession, source: str, folder: str) -> str:
+    """Folder for the state of streams over ``source``, new once a known file has changed.
+
+    ``folder`` keeps a list of the source files seen so far. Added files leave the
+    generation as it is; a changed or removed file starts the next one.
     """
-    hpath, fs = _hadoop_path(spark, path)
-    summary = fs.getContentSummary(hpath)
-    status = fs.getFileStatus(hpath)
-    text = f"{path}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}"
-    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
+    files = _source_files(spark, source)
+    hpath, fs = _hadoop_path(spark, f"{folder}/source_files.json")
+    known = {"generation": 0, "files": {}}
+    if fs.exists(hpath):
+        stream = fs.open(hpath)
+        known = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        stream.close()
+    changed = any(files.get(name) != state for name, state in known["files"].items())
+    generation = known["generation"] + changed
+    if changed or files != known["files"]:
+        stream = fs.create(hpath, True)
+        stream.write(json.dumps({"generation": generation, "files": files}).encode("utf-8"))
+        stream.close()
+    return f"{folder}/{generation}"

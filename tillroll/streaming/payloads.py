@@ -13,13 +13,24 @@ from pyspark.sql import functions as F
 
 from tillroll.schema import COLUMN_TO_HEADER
 
+# Closes the text around a payload; must not occur in one.
+_END = "end-of-payload-5f1c9e"
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parsed_payload(payload: Column | str) -> Column:
-    """The payload as a VARIANT; null when it is not well-formed JSON."""
+    """The payload as a VARIANT of its eight keys; null unless it is one JSON object.
+
+    It is read as the first member of a larger object, so anything but white space after
+    it makes the text malformed. Of a key that occurs twice, the last value counts.
+    """
     c = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_parse_json(c)
+    keys = ", ".join(f"`{COLUMN_TO_HEADER[c]}` variant" for c in COLUMN_TO_HEADER)
+    framed = F.concat(F.lit('{"payload":'), c, F.lit(f',"end":"{_END}"}}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+    read = F.from_json(framed, f"payload struct<{keys}>, end string, broken string", strict)
+    whole = read["broken"].isNull() & (read["end"] == _END)
+    return F.when(whole & read["payload"].isNotNull(), F.to_variant_object(read["payload"]))
 
 
 def is_json_object(v: Column) -> Column:

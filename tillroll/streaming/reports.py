@@ -74,14 +74,18 @@ def revenue_by_country(lines: DataFrame, path: str, checkpoint: str) -> Streamin
 
 
 def _merge_top_n(path: str, measure: str, keys: list[str], n: int) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer keeping the exact top ``n`` from update-mode running sums."""
+    """foreachBatch writer keeping the exact top ``n`` from update-mode running sums.
+
+    Each batch's result has a folder of its own next to ``path`` and is built from the one
+    before it, so a batch that was interrupted while writing can be run again.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         updated = batch.select(*keys, measure)
         try:
             # At most n rows: the previous top n, taken to the driver to be merged.
-            previous = spark.read.parquet(path).select(*keys, measure).collect()
+            previous = spark.read.parquet(f"{path}_batches/{batch_id - 1}").select(*keys, measure).collect()
         except AnalysisException:
             previous = []
         current = updated
@@ -92,7 +96,8 @@ def _merge_top_n(path: str, measure: str, keys: list[str], n: int) -> Callable[[
                                  how="left_anti").unionByName(updated)
         top = top_ranked(current, measure, keys, n)
         rows = top.collect()
-        spark.createDataFrame(rows, top.schema).write.mode("overwrite").parquet(path)
+        for target in (f"{path}_batches/{batch_id}", path):
+            spark.createDataFrame(rows, top.schema).write.mode("overwrite").parquet(target)
 
     return write
 
