@@ -177,18 +177,18 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, **option
         lines.select("doc_id", "line", "h")
         .join(repeated, "h")
         .where(F.struct("doc_id", "line") != F.col("kept"))
-        .groupBy(F.col("doc_id").alias("of_doc"))
-        .agg(F.collect_set("line").alias("dropped"))
+        .groupBy(F.col("doc_id").alias("_of_doc"))
+        .agg(F.collect_set("line").alias("_dropped"))
     )
-    rest = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("dropped", i))
-    return docs.join(dropped, F.col("doc_id") == F.col("of_doc"), "left").select(
+    rest = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_dropped", i))
+    return docs.join(dropped, F.col("doc_id") == F.col("_of_doc"), "left").select(
         *(
-            F.when(F.col("dropped").isNotNull(), F.array_join(rest, "\n")).otherwise(F.col("text")).alias("text")
+            F.when(F.col("_dropped").isNotNull(), F.array_join(rest, "\n")).otherwise(F.col("text")).alias("text")
             if c == "text"
             else docs[c]
             for c in docs.columns
         ),
-        F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped_lines"),
+        F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped_lines"),
     )
 
 

@@ -113,16 +113,16 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         docs.groupBy("doc_id", "source").agg(F.max(word_count("text")).alias("size")), "document-sizes"
     )
     mix = with_mix(sized, **options).where("taken > 0").select(
-        F.col("doc_id").alias("of_doc"), F.col("source").alias("of_source"), "size", "taken"
+        *(F.col(c).alias(f"_mix_{c}") for c in ("doc_id", "source", "size", "taken"))
     )
-    same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & F.col("source").eqNullSafe(F.col("of_source"))
-    copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))
-    words = F.col("taken") - (F.col("copy") - 1) * F.col("size")
+    same = F.col("doc_id").eqNullSafe(F.col("_mix_doc_id")) & F.col("source").eqNullSafe(F.col("_mix_source"))
+    copies = F.sequence(F.lit(1), F.ceil(F.col("_mix_taken") / F.col("_mix_size")))
+    words = F.col("_mix_taken") - (F.col("_mix_copy") - 1) * F.col("_mix_size")
     pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     cut = F.array_join(F.slice(pieces, F.lit(1), words.cast("int")), "")
     return (
         docs.join(mix, same)
-        .withColumn("copy", F.explode(copies))
-        .withColumn("text", F.when(words < F.col("size"), cut).otherwise(F.col("text")))
+        .withColumn("_mix_copy", F.explode(copies))
+        .withColumn("text", F.when(words < F.col("_mix_size"), cut).otherwise(F.col("text")))
         .select(*docs.columns)
     )
