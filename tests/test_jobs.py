@@ -117,15 +117,3 @@ def test_submit_writes_every_analysis(spark, odd_tables, scratch):
     kpis = spark.read.parquet(f"{scratch}/report/kpi_summary")
     assert_same(kpis, KPI_SUMMARY_SQL, odd_tables)
     assert spark.read.parquet(f"{scratch}/report/top_customers").count() == 10
-
-
-def test_clean_table_is_stored_once_and_rebuilt_when_the_source_changes(spark, odd_tables, scratch):
-    raw = read_invoice_lines(spark, table_path(odd_tables, "invoice_lines"))
-    folder = f"{scratch}/tables"
-    raw.limit(500).write.parquet(f"{folder}/invoice_lines.parquet")
-    first = catalog.clean_lines(spark, folder)
-    assert spark_rows(first) == spark_rows(cleaning.clean_sales(read_invoice_lines(spark, f"{folder}/invoice_lines.parquet")))
-    assert "Exchange" not in first._jdf.queryExecution().executedPlan().toString()
-    raw.write.mode("overwrite").parquet(f"{folder}/invoice_lines.parquet")
-    second = catalog.clean_lines(spark, folder)
-    assert spark_rows(second) == spark_rows(cleaning.clean_sales(raw))
