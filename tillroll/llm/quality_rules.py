@@ -41,7 +41,10 @@ def text_counts(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(WORD))
-    rest = lambda pattern: F.length(F.regexp_replace("text", pattern, ""))
+
+    def rest(pattern: str) -> Column:
+        return F.length(F.regexp_replace("text", pattern, ""))
+
     counted = docs.select("doc_id", "lang", "source", text.alias("text")).select(
         "doc_id",
         "lang",
@@ -55,8 +58,10 @@ def text_counts(docs: DataFrame) -> DataFrame:
     # A window's hash carries its position in the low bits, so sorting brings equal windows
     # together and keeps their places.
     n = F.size("words")
-    place_bits = F.ceil(F.log2(n + 1)).cast("int")
-    window = lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2))
+
+    def window(i: Column) -> Column:
+        return F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2))
+
     windows = F.when(n > 3, F.transform(F.sequence(F.lit(0), n - 3), window)).otherwise(F.array().cast("array<long>"))
     hashed = counted.select(
         "*",
@@ -68,10 +73,13 @@ def text_counts(docs: DataFrame) -> DataFrame:
     ).drop("words", "lines")
     keyed = F.sort_array(F.transform("windows", lambda h, i: h.bitwiseAND(F.bitwise_not("places")).bitwiseOR(i.cast("long"))))
     ordered = hashed.withColumn("ordered", keyed)
-    at = lambda key: F.get("windows", key.bitwiseAND(F.col("places")).cast("int"))
-    same = lambda key, other: (key.bitwiseXOR(other) <= F.col("places")) & (
-        key.bitwiseXOR(other) >= 0
-    ) & (at(key) == at(other))
+
+    def at(key: Column) -> Column:
+        return F.get("windows", key.bitwiseAND(F.col("places")).cast("int"))
+
+    def same(key: Column, other: Column) -> Column:
+        return key.bitwiseXOR(other).between(0, F.col("places")) & (at(key) == at(other))
+
     repeated = F.filter(
         "ordered",
         lambda key, i: F.coalesce(same(key, F.get("ordered", i + 1)), F.lit(False))
