@@ -209,10 +209,20 @@ def test_scores(docs, rows):
 
 def test_word_probabilities_sum_to_one():
     model = text_model.TextModel([b"a", b"b", text_model.END, b"c"], np.array([50, 20, 10, 1]), 90, 6)
-    fresh = [model.log10_codes(np.array([i]), model.weights.copy(), model.refinement.copy()) for i in (0, 1, 2, 3, -1)]
+    one = np.array([1])
+    fresh = [model.log10_codes(np.array([i]), one, model.weights.copy(), model.refinement.copy())[0] for i in (0, 1, 2, 3, -1)]
     assert sum(10**x for x in fresh) == pytest.approx(1, abs=1e-4)
 
 
+def test_texts_scored_together_or_alone():
+    rng = random.Random(11)
+    texts = [[w.encode() for w in words(rng, n).split()] + [text_model.END] for n in (3, 700, 0, 128, 129, 2_900)]
+    counts = collections.Counter(w for ws in texts for w in ws).most_common(200)
+    model = text_model.TextModel([w for w, _ in counts], np.array([n for _, n in counts]), 3_866, 300)
+    together = model.scores(texts)
+    assert [model.scores([ws])[0] for ws in texts] == [pytest.approx(x) if not isinstance(x, tuple) else x for x in together]
+
+
 def test_main_text(spark):
     rng = random.Random(9)
     page = "<html><head><title>t</title><script>'</p>'</script></head><body><nav><a href=x>menu</a></nav><div class='ad'>buy</div><article><h1>{}</h1><p>{} &amp;\n more<br><p><b>{}</article><footer>end</footer>"
