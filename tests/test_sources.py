@@ -70,7 +70,9 @@ def test_parsed_exports_round_trip_through_text_files(spark, odd_tables, scratch
     back = csv_text.typed_records(parsed).select(*RAW_COLUMNS)
     as_null = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
                for c, t in raw.dtypes]
-    assert spark_rows(back.select(*as_null)) == spark_rows(raw.select(*as_null))
+    # NaN is no decimal number, so a price exported as NaN is read as null.
+    priced = raw.withColumn("unit_price", F.when(~F.isnan("unit_price"), F.col("unit_price")))
+    assert spark_rows(back.select(*as_null)) == spark_rows(priced.select(*as_null))
     assert csv_text.rejected_records(parsed).count() == 0
 
 
@@ -159,6 +161,20 @@ def test_workbooks_decode_cells(spark):
     assert got == [tuple(normal(v) for v in r) for r in expected]
 
 
+def test_damaged_workbooks_empty_cells_and_phonetic_text(spark):
+    header = (1, [_t("A1", "InvoiceNo"), _t("B1", "Description")])
+    phonetic = '<c r="B3" t="inlineStr"><is><r><t>tea</t></r><r><t> cup</t></r><rPh sb="0" eb="1"><t>hint</t></rPh></is></c>'
+    good = _xlsx([header, (2, ['<c r="A2"/>', '<c r="B2"/>']), (3, [phonetic]), (4, [])])
+    # The second and third files are damaged on purpose.
+    files = [("a.xlsx", good), ("b.xlsx", good[: len(good) // 2]), ("c.xlsx", b"no archive")]
+    df = spark.createDataFrame(files, "file_name string, body binary")
+    got = workbooks.decoded_workbooks(df).select("file_name", "row_no", "description", F.col("error").isNull()).collect()
+    assert sorted(map(tuple, got), key=str) == [
+        ("a.xlsx", 2, None, True), ("a.xlsx", 3, "tea cup", True), ("b.xlsx", None, None, False), ("c.xlsx", None, None, False)
+    ]
+    assert workbooks.read_workbooks(df).count() == 2
+
+
 def test_workbook_table_decodes_every_file(spark, sf_small):
     files = spark.read.parquet(table_path(sf_small, "workbook_files"))
     rows = workbooks.read_workbooks(files)

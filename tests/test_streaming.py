@@ -90,13 +90,12 @@ def test_late_lines_are_more_than_a_day_late(spark, sf_small):
 
 
 def test_daily_revenue_covers_closed_days_only(spark, sf_small):
-    """The feed is one file, so one micro-batch: every line counts, and the days that
-    close are those ending at least a week before the latest sale."""
+    """Every line counts; days close a week before the latest arrival."""
     import datetime as dt
 
     daily = {r["day"]: (r["revenue"], r["n_orders"]) for r in catalog.stream_daily_revenue(spark, sf_small).collect()}
     lines = catalog.stream_clean_lines(spark, sf_small).where(F.col("invoice_date").isNotNull())
-    latest = lines.agg(F.max("invoice_date")).first()[0]
+    latest = catalog.stream_ingest_job(spark, sf_small).agg(F.max("arrival_time")).first()[0]
     by_day = lines.groupBy(F.to_date("invoice_date").alias("day")).agg(
         F.sum("line_total").cast("decimal(28,2)").alias("revenue"),
         F.count_distinct("invoice_no").alias("n_orders"),
@@ -109,6 +108,14 @@ def test_daily_revenue_covers_closed_days_only(spark, sf_small):
     assert daily == closed
 
 
+def test_a_sale_dated_in_the_future_closes_no_day(spark):
+    day = "day string, revenue int"
+    revenue = spark.createDataFrame([("2024-03-01", 5), ("2024-03-02", 6), ("2099-01-01", 7)], day).withColumn("day", F.to_date("day"))
+    orders = revenue.select("day", F.lit(1).alias("n_orders"))
+    accepted = spark.sql("select timestamp_ntz'2024-03-09 00:00:00' as arrival_time")
+    assert [r["revenue"] for r in reports.closed_days(revenue, orders, accepted).collect()] == [5]
+
+
 def test_top_n_merge_is_exact_and_survives_a_replayed_batch(spark, scratch):
     from decimal import Decimal
 

@@ -473,7 +473,15 @@ def stream_top_products_by_revenue(spark: SparkSession, tables_dir: str) -> Data
 
 def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and orders per closed day of sale from the feed."""
-    return _report(spark, tables_dir, "daily_revenue", reports.daily_revenue)
+    folder = _cleaned(spark, tables_dir)
+    with _folder_lock(folder):
+        for name, start in (("daily_revenue", reports.daily_revenue), ("daily_orders", reports.daily_orders)):
+            lines = feed.read_clean_lines(spark, f"{folder}/clean", stream=True)
+            start(lines, f"{folder}/{name}", f"{folder}/checkpoints/{name}").awaitTermination()
+    revenue, orders = (
+        read_or_empty(spark, f"{folder}/{name}", reports.REPORT_SCHEMAS[name]) for name in ("daily_revenue", "daily_orders")
+    )
+    return reports.closed_days(revenue, orders, feed.read_accepted(spark, f"{folder}/accepted"))
 
 
 def stream_sales_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -156,11 +156,13 @@ def workbook_conversion_job(files: DataFrame, rows_path: str, archive_path: str)
 
     The decoded rows, with file name and sheet row number, are stored as Parquet at
     ``rows_path``; the eight raw columns are then archived as one CSV folder with the
-    export header names at ``archive_path``. Both replace earlier output.
+    export header names at ``archive_path``. Both replace earlier output. A workbook that
+    cannot be read has one row at ``rows_path``, with the reason in ``error``; the result
+    and the archive leave it out.
     """
     check_separate(rows=rows_path, archive=archive_path)
-    tables.write_parquet(workbooks.read_workbooks(files), rows_path)
-    rows = files.sparkSession.read.parquet(rows_path)
+    tables.write_parquet(workbooks.decoded_workbooks(files), rows_path)
+    rows = files.sparkSession.read.parquet(rows_path).where("error is null").drop("error")
     csv_text.write_csv(rows.select(*RAW_COLUMNS), archive_path)
     return rows
 

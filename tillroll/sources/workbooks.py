@@ -47,6 +47,7 @@ _ARROW_SCHEMA = pa.schema(
         ("unit_price", pa.float64()),
         ("customer_id", pa.float64()),
         ("country", pa.string()),
+        ("error", pa.string()),
     ]
 )
 
@@ -136,8 +137,14 @@ def _first_sheet(z):
     return date1904, posixpath.normpath(posixpath.join("xl", target))
 
 
+def _text_of(el) -> str:
+    """Text of a shared or inline string: its runs joined, without phonetic hints."""
+    runs = el.findall(f"{_MAIN_NS}t") + el.findall(f"{_MAIN_NS}r/{_MAIN_NS}t")
+    return "".join(t.text or "" for t in runs)
+
+
 def _shared_strings(z) -> list[str]:
-    """The shared-string table; rich-text runs are joined."""
+    """The shared-string table."""
     import xml.etree.ElementTree as ET
 
     shared: list[str] = []
@@ -145,7 +152,7 @@ def _shared_strings(z) -> list[str]:
         with z.open("xl/sharedStrings.xml") as f:
             for _, el in ET.iterparse(f, events=("end",)):
                 if el.tag == f"{_MAIN_NS}si":
-                    shared.append("".join(t.text or "" for t in el.iter(f"{_MAIN_NS}t")))
+                    shared.append(_text_of(el))
                     el.clear()
     return shared
 
@@ -154,7 +161,7 @@ def _sheet_rows(z, sheet_path: str, shared: list[str]):
     """Yield (row_no, {column index: (kind, text)}) for every row of a sheet.
 
     ``kind`` is "s" for text (shared, inline or formula strings) and "n" or "b" for
-    numbers and booleans. Empty and error cells are left out.
+    numbers and booleans. Empty and error cells have no text (None).
     """
     import xml.etree.ElementTree as ET
 
@@ -171,7 +178,7 @@ def _sheet_rows(z, sheet_path: str, shared: list[str]):
                 v = c.find(f"{_MAIN_NS}v")
                 if kind == "inlineStr":
                     is_ = c.find(f"{_MAIN_NS}is")
-                    text = "".join(t.text or "" for t in is_.iter(f"{_MAIN_NS}t")) if is_ is not None else None
+                    text = _text_of(is_) if is_ is not None else None
                     kind = "s"
                 elif kind == "s":
                     text = shared[int(v.text)] if v is not None and v.text is not None else None
@@ -181,9 +188,7 @@ def _sheet_rows(z, sheet_path: str, shared: list[str]):
                     text = v.text if v is not None else None
                     if kind == "str":
                         kind = "s"
-                if text is None or (kind == "s" and text == ""):
-                    continue
-                cells[col] = (kind, text)
+                cells[col] = (kind, text or None)
             el.clear()
             yield row_no, cells
 
@@ -192,6 +197,8 @@ def _workbook_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Executor side: decode every workbook of the batches into invoice-line rows."""
     import io
     import zipfile
+    import zlib
+    from xml.etree.ElementTree import ParseError
 
     out: dict[str, list] = {f.name: [] for f in _ARROW_SCHEMA}
 
@@ -203,10 +210,16 @@ def _workbook_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     for batch in batches:
         for file_name, body in zip(batch.column("file_name").to_pylist(), batch.column("body").to_pylist()):
-            with zipfile.ZipFile(io.BytesIO(body)) as z:
-                date1904, sheet_path = _first_sheet(z)
-                rows = _sheet_rows(z, sheet_path, _shared_strings(z)) if sheet_path else iter(())
-                yield from _emit(file_name, rows, date1904, out, flush)
+            try:
+                with zipfile.ZipFile(io.BytesIO(body)) as z:
+                    if damaged := z.testzip():
+                        raise zipfile.BadZipFile(f"damaged part {damaged}")
+                    date1904, sheet_path = _first_sheet(z)
+                    rows = _sheet_rows(z, sheet_path, _shared_strings(z)) if sheet_path else iter(())
+                    yield from _emit(file_name, rows, date1904, out, flush)
+            except (zipfile.BadZipFile, zlib.error, ParseError, ArithmeticError, LookupError, ValueError, EOFError, NotImplementedError) as e:
+                for name, values in out.items():
+                    values.append({"file_name": file_name, "error": f"{type(e).__name__}: {e}"}.get(name))
     if out["file_name"]:
         yield flush()
 
@@ -223,7 +236,7 @@ def _emit(file_name, rows, date1904, out, flush):
         values = {c: None for c in RAW_COLUMNS}
         for i, (kind, text) in cells.items():
             col = columns.get(i)
-            if col is None:
+            if col is None or text is None:
                 continue
             numeric = kind in ("n", "b")
             if col in ("invoice_no", "stock_code", "description", "country"):
@@ -237,22 +250,36 @@ def _emit(file_name, rows, date1904, out, flush):
                 values[col] = _number(text)
         out["file_name"].append(file_name)
         out["row_no"].append(row_no)
+        out["error"].append(None)
         for c in RAW_COLUMNS:
             out[c].append(values[c])
         if len(out["file_name"]) >= _BATCH_ROWS:
             yield flush()
 
 
+def decoded_workbooks(files: DataFrame) -> DataFrame:
+    """The rows of ``read_workbooks`` with a column ``error``, null for invoice lines.
+
+    A file that cannot be read adds one row with its name and the error, so one damaged
+    workbook does not stop the others. Damaged archives give no lines; if only the sheet's
+    markup is broken, the lines before the break are kept.
+    """
+    ship_library(files.sparkSession)
+    return files.select("file_name", "body").mapInArrow(
+        _workbook_rows, T.StructType([*WORKBOOK_ROWS_SCHEMA, T.StructField("error", T.StringType())])
+    )
+
+
 def read_workbooks(files: DataFrame) -> DataFrame:
     """Invoice lines of workbooks given as rows of (file_name, body).
 
     Output: file_name, row_no (sheet row number, the header being row 1) and the eight
     raw columns. Text cells keep their text; numeric invoice numbers and stock codes
     become integer text; date serials become ``yyyy-MM-dd HH:mm:ss`` text under the
-    workbook's own date system (1900 or 1904), rounded to the second.
+    workbook's own date system (1900 or 1904), rounded to the second. Files that cannot
+    be read are left out; ``decoded_workbooks`` names them.
     """
-    ship_library(files.sparkSession)
-    return files.select("file_name", "body").mapInArrow(_workbook_rows, WORKBOOK_ROWS_SCHEMA)
+    return decoded_workbooks(files).where("error is null").drop("error")
 
 
 def read_workbook_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -139,16 +139,18 @@ def _write_each_batch_once(path: str, shape: Callable[[DataFrame], DataFrame]) -
     return write
 
 
-def first_seen(df: DataFrame, keys: Sequence[str], carry: Sequence[str]) -> DataFrame:
+def first_seen(df: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Running "first copy" per key: the smallest-offset row's ``carry`` columns.
 
+    Without ``carry``, ``first`` is the offset alone, which Spark can aggregate by hash
+    instead of sorting the rows.
     ``_since`` and ``_seen`` are the first and last micro-batch times at which the key
     occurred; in update mode a key whose two times are equal is new in this batch.
     """
     # current_timestamp() is the micro-batch's time, fixed for the batch and on replays.
     timed = df.withColumn("_batch_time", F.current_timestamp())
     return timed.groupBy(*keys).agg(
-        F.min_by(F.struct(*carry), F.col("msg_offset")).alias("first"),
+        (F.min_by(F.struct(*carry), F.col("msg_offset")) if carry else F.min("msg_offset")).alias("first"),
         F.min("_batch_time").alias("_since"),
         F.max("_batch_time").alias("_seen"),
     )
@@ -214,10 +216,10 @@ def redelivered_messages(messages: DataFrame, accepted: DataFrame) -> DataFrame:
 def clean_accepted_lines(accepted: DataFrame, clean_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the query that cleans accepted lines like the batch clean table."""
     valid = keep_valid(accepted.select("msg_offset", *RAW_COLUMNS))
-    first = first_seen(valid, RAW_COLUMNS, ["msg_offset"])
+    first = first_seen(valid, RAW_COLUMNS)
 
     def shape(batch: DataFrame) -> DataFrame:
-        lines = _new_keys(batch).select(F.col("first.msg_offset").alias("msg_offset"), *RAW_COLUMNS)
+        lines = _new_keys(batch).select(F.col("first").alias("msg_offset"), *RAW_COLUMNS)
         return type_clean_lines(lines, keep=("msg_offset",))
 
     writer = (

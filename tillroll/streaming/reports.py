@@ -16,9 +16,8 @@ or double counting.
   distinct orders, customers and products are counted by a streaming deduplication on
   (kind, key) - its state is the set of keys seen - followed by a count per kind; the
   money and units are a second, global running sum. The report row combines the two.
-* Daily revenue uses event time: a one-week watermark on the invoice date closes each
-  day, which is then appended once. Per-invoice partial sums feed the daily counts, so
-  an invoice is one order of its day.
+* Daily revenue and orders are running sums per day of sale. A day is reported once the
+  feed's latest arrival time is a week past it; late lines still update it.
 * Late lines are a stateless filter over the accepted messages, appended to their own
   table.
 """
@@ -182,7 +181,8 @@ REPORT_SCHEMAS = {
     "revenue_by_country": "country string, revenue decimal(28,2), rank int",
     "top_customers": "rank int, customer_id int, revenue decimal(28,2)",
     "top_products_by_revenue": "rank int, stock_code string, description string, revenue decimal(28,2)",
-    "daily_revenue": "day date, revenue decimal(28,2), n_orders bigint",
+    "daily_revenue": "day date, revenue decimal(28,2)",
+    "daily_orders": "day date, n_orders bigint",
     "kpi_totals": "total_revenue decimal(28,2), units bigint",
     "kpi_counts": "kind string, n bigint",
 }
@@ -207,38 +207,26 @@ def late_lines(accepted: DataFrame, path: str, checkpoint: str, lateness_hours:
     return writer.start(path)
 
 
-def wall_clock_instant(ntz: Column) -> Column:
-    """The instant whose UTC wall clock reads as the zone-free timestamp ``ntz``.
+def daily_revenue(lines: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Running revenue per calendar day of sale; late lines update their own day."""
+    dated = lines.where(F.col("invoice_date").isNotNull())
+    agg = dated.groupBy(F.to_date("invoice_date").alias("day")).agg(metrics.revenue().alias("revenue"))
+    return _start_complete(agg, path, checkpoint)
 
-    Watermarks need zoned timestamps. Reading the wall clock as UTC keeps day windows on
-    calendar days whatever the session time zone.
-    """
-    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ntz))
 
+def daily_orders(lines: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Running number of distinct orders per calendar day of sale."""
+    orders = lines.where(F.col("invoice_date").isNotNull()).select(F.to_date("invoice_date").alias("day"), "invoice_no")
+    counts = orders.dropDuplicates(["day", "invoice_no"]).groupBy("day").agg(F.count(F.lit(1)).alias("n_orders"))
+    return _start_complete(counts, path, checkpoint)
 
-def daily_revenue(lines: DataFrame, path: str, checkpoint: str, close_after: str = "7 days",
-                  available_now: bool = True) -> StreamingQuery:
-    """Revenue and orders per calendar day of sale, appended once a day is closed.
 
-    A day closes when the watermark - the latest invoice date seen minus
-    ``close_after`` - passes its end; lines for a closed day arrive too late and are
-    left out. Lines without a parsed date have no day.
+def closed_days(revenue: DataFrame, orders: DataFrame, accepted: DataFrame, close_after_days: int = 7) -> DataFrame:
+    """Revenue and orders of the days that ended ``close_after_days`` before the latest arrival.
+
+    The feed's own arrival times decide, not the invoice dates, so a line with a date far in
+    the future closes no other day. A line that arrives after its day closed still counts.
     """
-    dated = lines.where(F.col("invoice_date").isNotNull()).withColumn(
-        "event_time", wall_clock_instant(F.col("invoice_date"))
-    )
-    per_invoice = (
-        dated.withWatermark("event_time", close_after)
-        .groupBy(F.window("event_time", "1 day").alias("day"), "invoice_no")
-        .agg(F.sum("line_total").alias("revenue"))
-    )
-    per_day = per_invoice.groupBy(F.window(F.window_time("day"), "1 day").alias("d")).agg(
-        F.sum("revenue").cast(MONEY_TYPE).alias("revenue"), F.count(F.lit(1)).alias("n_orders")
-    )
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("d.start")) / 86400).cast("int"))
-    out = per_day.select(day.alias("day"), "revenue", "n_orders")
-    writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(path)
+    latest = accepted.agg(F.max("arrival_time")).scalar()
+    closed = F.date_add("day", close_after_days + 1) <= latest
+    return revenue.where(closed).join(orders, "day").select("day", "revenue", "n_orders")
