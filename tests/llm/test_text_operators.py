@@ -136,6 +136,24 @@ def test_repeated_and_edited_lines_stay_once(spark):
     assert got == texts | {2: f"{other}\n\nhi", 3: ""}
 
 
+def test_no_similar_line_is_missed(spark):
+    rng = random.Random(12)
+    pairs = []
+    for size in [5, 6, 7, 9, 10, 11, 14, 15, 20, 25, 40, 100] * 12:
+        line = [words(rng, 1) + str(rng.randrange(10**6)) for _ in range(size)]
+        edited = list(line)
+        for _ in range(rng.randint(1, size // 5)):
+            at, new = rng.randrange(len(edited)), [f"new{rng.randrange(10**6)}"]
+            edited[at : at + rng.choice([0, 1, 1])] = rng.choice([new, new, []])
+        codes = [np.array([zlib.crc32(w.encode()) for w in x]) for x in (line, edited)]
+        if len(edited) >= line_dedup.MIN_WORDS and line_dedup.edit_similarity(*codes) >= 0.8:
+            pairs.append((" ".join(line), " ".join(edited)))
+    assert len(pairs) > 100
+    rows = [(2 * i + k, text) for i, pair in enumerate(pairs) for k, text in enumerate(pair)]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: "" if i % 2 else text for i, text in rows}
+
+
 def test_counts_and_rules(docs, rows):
     got = {r.doc_id: r for r in quality_rules.judged_documents(docs).collect()}
     assert len(got) == len(rows)

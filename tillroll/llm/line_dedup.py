@@ -1,13 +1,15 @@
 """Removing near-identical lines that repeat within and across documents.
 
-Lines are compared after normalising case and white space. SimHash fingerprints that agree
-in a block and differ in few bits make candidates, an edit similarity over the words
+Lines are compared after normalising case and white space. Candidates are lines whose
+SimHash fingerprints agree in a block and differ in few bits, and lines that share a word
+pair chosen so that no two similar lines miss each other. An edit similarity over the words
 decides, and one occurrence of every connected group of lines stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
+from tillroll.llm.exact_dedup import with_maybe_repeated
 from tillroll.llm.simhash_dedup import in_pieces, near_links
 from tillroll.llm.staging import documents, stored
 from tillroll.runtime import ship_library
@@ -25,6 +28,11 @@ MIN_SIMILARITY = 0.8
 MAX_BITS = 8
 BLOCKS = 5
 GROUP_ROWS = 20_000
+# Words of an unchanged run that pairs are chosen from, at most.
+RUN_WORDS = 4
+# Bits of a line's word sketch when it is looked up by word pairs, and when words are compared.
+LINK_BITS, COMPARE_BITS = 512, 4096
+SMALL_BUCKET = 16
 
 
 def edit_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -61,9 +69,48 @@ def _word_pairs(codes: np.ndarray, last: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))).astype("<u8")
 
 
-def _fingerprinted_lines(text: str, min_words: int) -> tuple[list[int], list[int], np.ndarray, list[bytes]]:
-    """Line numbers, hashes, fingerprints and 2-byte word codes of the lines of one text."""
-    numbers, hashes, starts, digests = [], [], [], []
+def _most_edits(sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Edits that similar lines can be apart, from the words of the longer one."""
+    return np.floor((1 - similarity) * sizes + 1e-9).astype(np.int64)
+
+
+@lru_cache(maxsize=100_000)
+def _window(size: int, similarity: float) -> int:
+    """Neighbouring word pairs of which a line of ``size`` words needs one as a key.
+
+    k edits leave one of k + 1 runs of the longer line whole, so its length bounds the
+    longest common run from below. The shortest such run over all partners counts.
+    """
+    longer = np.arange(size, int(size / similarity + 1e-9) + 1)
+    edits = _most_edits(longer, similarity)
+    run = int((-(-(longer - edits) // (edits + 1))).min())
+    return max(1, min(run, RUN_WORDS, size) - 1)
+
+
+def _pair_keys(pairs: np.ndarray, lengths: np.ndarray, starts: np.ndarray, sizes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all lines in a row, and how many each line has.
+
+    In every window of neighbouring word pairs the one with the most letters is a key, as
+    long words are rare. Lines that share a run of words as long as a window share its key.
+    """
+    letters = np.minimum(lengths + np.append(lengths[1:], 0), 255).astype(np.uint64)
+    rank = (np.uint64(255) - letters) << np.uint64(56) | pairs >> np.uint64(8)
+    window = np.array([_window(n, similarity) for n in sizes.tolist()], np.int64)
+    windows = np.maximum(sizes - window, 0)
+    line = np.repeat(np.arange(len(sizes)), windows)
+    at = np.arange(len(line)) + np.repeat(starts - (np.cumsum(windows) - windows), windows)
+    keys = rank[at]
+    for step in range(1, RUN_WORDS - 1):
+        wide = window[line] > step
+        keys[wide] = np.minimum(keys[wide], rank[at[wide] + step])
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (line[1:] != line[:-1])
+    return keys[new].view(np.int64), np.bincount(line[new], minlength=len(sizes))
+
+
+def _fingerprinted_lines(text: str, min_words: int, similarity: float) -> tuple:
+    """Line numbers, hashes, fingerprints, 2-byte word codes and keys of the lines of one text."""
+    numbers, hashes, starts, digests, lengths = [], [], [], [], []
     for number, line in enumerate(text.lower().split("\n")):
         words = line.split()
         if len(words) >= min_words:
@@ -71,6 +118,7 @@ def _fingerprinted_lines(text: str, min_words: int) -> tuple[list[int], list[int
             hashes.append(xxhash.xxh64_intdigest(" ".join(words), 42))
             starts.append(len(digests))
             digests += [xxhash.xxh64_intdigest(w, 42) for w in words]
+            lengths += map(len, words)
     codes = np.array(digests, "<u8")
     ends = [*starts[1:], len(digests)]
     pairs = _word_pairs(codes, np.array(ends, np.int64) - 1)
@@ -82,66 +130,153 @@ def _fingerprinted_lines(text: str, min_words: int) -> tuple[list[int], list[int
         sizes = np.diff([*starts[i : i + 256], high])
         fps[i : i + 256] = np.packbits(2 * ones > sizes[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
     short = codes.astype("<u2")
-    return numbers, hashes, fps, [short[a:b].tobytes() for a, b in zip(starts, ends, strict=False)]
+    first = np.array(starts, np.int64)
+    sizes = np.array(ends[: len(starts)], np.int64) - first
+    keys = _pair_keys(pairs, np.array(lengths, np.int64), first, sizes, similarity)
+    return numbers, hashes, fps, [short[a:b].tobytes() for a, b in zip(starts, ends, strict=False)], keys
 
 
-def comparable_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, line, h, fp, words) of every line with at least ``min_words`` words."""
+def comparable_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """(doc_id, line, h, fp, words, keys) of every line with at least ``min_words`` words."""
     ship_library(docs.sparkSession)
-    names = ["doc_id", "line", "h", "fp", "words"]
+    names = ["doc_id", "line", "h", "fp", "words", "keys"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
                 rows = batch.slice(i, 256)
                 out = [[], [], [], [], []]
+                keys, counts = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
                 for doc_id, text in zip(*(c.to_pylist() for c in rows.columns), strict=True):
-                    numbers, hashes, fps, words = _fingerprinted_lines(text, min_words)
+                    numbers, hashes, fps, words, (found, n) = _fingerprinted_lines(text, min_words, similarity)
+                    keys.append(found)
+                    counts.append(n)
                     for column, values in zip(out, ([doc_id] * len(numbers), numbers, hashes, fps.tolist(), words), strict=True):
                         column.extend(values)
                 h, fp = (pa.array(np.array(x, np.uint64).view(np.int64)) for x in out[2:4])
                 ids, lines = pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32())
-                yield pa.RecordBatch.from_arrays([ids, lines, h, fp, pa.array(out[4], pa.binary())], names)
+                offsets = pa.array(np.cumsum(np.concatenate(counts)), pa.int32())
+                listed = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(keys)))
+                yield pa.RecordBatch.from_arrays([ids, lines, h, fp, pa.array(out[4], pa.binary()), listed], names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null").mapInArrow(
-        run, "doc_id long, line int, h long, fp long, words binary"
+        run, "doc_id long, line int, h long, fp long, words binary, keys array<long>"
     )
 
 
-def _similar_pairs(fps: np.ndarray, words: list[np.ndarray], similarity: float, max_bits: int) -> Iterator[tuple[int, int]]:
-    """Pairs of lines that span every group of similar lines.
+def _sketch(words: np.ndarray, bits: int) -> np.ndarray:
+    """Whether each of ``bits`` classes of words occurs an odd number of times; an edit changes two at most."""
+    return np.packbits((np.bincount(words & (bits - 1), minlength=bits) & 1).astype(np.uint8)).view(np.uint64)
+
+
+def _maybe_similar(sketches: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """False for pairs of lines that sizes or sketches show to be too far apart."""
+    most = _most_edits(np.maximum(sizes[a], sizes[b]), similarity)
+    near = np.abs(sizes[a] - sizes[b]) <= most
+    return near & (np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=-1, dtype=np.int64) <= 2 * most)
+
+
+def _similar_pairs(sketches: np.ndarray, sizes: np.ndarray, similarity: float, words: list[np.ndarray] | None = None) -> Iterator[tuple[int, int]]:
+    """Pairs of lines that span every group of similar lines, by their sketches or by ``words``.
 
     Grows one group at a time: each new member is compared with the lines still free, so a
     line that has joined a group is not compared again.
     """
-    free, sizes = np.arange(len(fps)), np.array([len(w) for w in words])
+    free = np.arange(len(sizes))
     while len(free):
         members, free = [free[0]], free[1:]
         while members and len(free):
             at = members.pop()
-            near = np.bitwise_count(fps[free] ^ fps[at]) <= max_bits
-            near &= np.minimum(sizes[free], sizes[at]) >= similarity * np.maximum(sizes[free], sizes[at])
-            joined = [i for i in free[near] if edit_similarity(words[at], words[i]) >= similarity]
+            joined = free[_maybe_similar(sketches, sizes, at, free, similarity)].tolist()
+            if words:
+                joined = [i for i in joined if edit_similarity(words[at], words[i]) >= similarity]
             yield from ((at, i) for i in joined)
             members += joined
-            free = free[~np.isin(free, joined)]
+            if joined:
+                free = free[~np.isin(free, joined)]
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables that hold every group whole; rows arrive sorted by their first column."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = batch.column(0).to_numpy()
+        start = int(np.searchsorted(key, key[-1]))
+        if start or (held and held[-1].column(0)[-1].as_py() != key[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, start)])
+            held = []
+        held.append(batch.slice(start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, h) whose key another line has too."""
+    for table in _whole_groups(batches):
+        key = table.column(0).to_numpy()
+        same = np.concatenate([[False], key[1:] == key[:-1], [False]])
+        yield from table.filter(pa.array(same[1:] | same[:-1])).to_batches()
+
+
+def key_links(lines: DataFrame, similarity: float = MIN_SIMILARITY, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """Links (a, b) that connect all ``lines`` of at least ``similarity``, and some others.
+
+    No similar pair is lost for similarities from 0.7. Lines meet by their keys, of which
+    only those that may occur twice are shuffled; sketches of the words then rule out most
+    pairs that are not similar.
+    """
+
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [np.frombuffer(w, "<u2") for w in batch.column(1).to_pylist()]
+            sketches = pa.array([_sketch(w, LINK_BITS).tobytes() for w in words], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(w) for w in words], pa.int32()), sketches], ["h", "n", "sketch"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches):
+            key, h, sizes = (table.column(i).to_numpy().astype(np.int64) for i in range(3))
+            sketches = np.frombuffer(b"".join(table.column(3).to_pylist()), np.uint64).reshape(len(key), -1)
+            bounds = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))
+            small = np.repeat(np.diff(bounds) <= SMALL_BUCKET, np.diff(bounds))
+            found = [np.zeros((0, 2), np.int64)]
+            for step in range(1, min(SMALL_BUCKET, len(key))):
+                a = np.flatnonzero((key[step:] == key[:-step]) & small[step:])
+                found.append(np.stack([a, a + step], 1)[_maybe_similar(sketches, sizes, a, a + step, similarity)])
+            for start, end in zip(bounds, bounds[1:], strict=False):
+                if end - start > SMALL_BUCKET:
+                    pairs = list(_similar_pairs(sketches[start:end], sizes[start:end], similarity))
+                    found.append(np.array(pairs, np.int64).reshape(-1, 2) + start)
+            ends = h[np.concatenate(found)]
+            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+
+    keys = with_maybe_repeated(lines.select(F.explode("keys").alias("key"), "h"), "key").where("maybe_repeated")
+    distinct = keys.select("key", "h").distinct().repartition("key").sortWithinPartitions("key")
+    shared = distinct.mapInArrow(_shared_keys, "key long, h long")
+    dealt = in_pieces(stored(shared, "shared-keys"), "key", "h", group_rows)
+    sketches = lines.select("h", "words").mapInArrow(sketched, "h long, n int, sketch binary").dropDuplicates(["h"])
+    rows = dealt.join(sketches, "h").select("key", "h", "n", "sketch")
+    return rows.repartition("key").sortWithinPartitions("key", "h").mapInArrow(run, "a long, b long")
 
 
 def similar_lines(lines: DataFrame, similarity: float = MIN_SIMILARITY, max_bits: int = MAX_BITS, group_rows: int = GROUP_ROWS) -> DataFrame:
     """(node, component) for line hashes that have a similar other line.
 
-    Candidate groups come from the fingerprints alone; only their lines are gathered, one
+    Candidate groups come from fingerprints and keys; only their lines are gathered, one
     copy each, to compare their words.
     """
     codes = lines.groupBy("h").agg(F.min("fp").alias("fp")).select("fp", F.col("h").alias("node"))
-    near = connected_components(near_links(codes, max_bits, BLOCKS)).withColumnRenamed("node", "h")
-    groups = lines.select("h", "fp", "words").join(near, "h").dropDuplicates(["h"])
+    links = near_links(codes, max_bits, BLOCKS)
+    near = connected_components(links.unionByName(key_links(lines, similarity, group_rows))).withColumnRenamed("node", "h")
+    groups = lines.select("h", "words").join(near, "h").dropDuplicates(["h"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def compared(rows: list[tuple]) -> pa.RecordBatch:
-            _, h, fps, words = zip(*rows, strict=True)
+            _, h, words = zip(*rows, strict=True)
             words = [np.frombuffer(w, "<u2") for w in words]
-            pairs = list(_similar_pairs(np.array(fps, np.int64).view(np.uint64), words, similarity, max_bits))
+            sketches = np.stack([_sketch(w, COMPARE_BITS) for w in words])
+            pairs = list(_similar_pairs(sketches, np.array([len(w) for w in words]), similarity, words))
             return pa.RecordBatch.from_arrays([pa.array([h[p[i]] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
         rows: list[tuple] = []
@@ -154,12 +289,12 @@ def similar_lines(lines: DataFrame, similarity: float = MIN_SIMILARITY, max_bits
         if rows:
             yield compared(rows)
 
-    dealt = in_pieces(stored(groups.select("component", "h", "fp", "words"), "candidate-lines"), "component", "h", group_rows)
+    dealt = in_pieces(stored(groups.select("component", "h", "words"), "candidate-lines"), "component", "h", group_rows)
     found = dealt.repartition("component").sortWithinPartitions("component", "h").mapInArrow(run, "a long, b long")
     return connected_components(found)
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, **options) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = MIN_SIMILARITY, **options) -> DataFrame:
     """Drop repeated and near-identical lines, keeping the first occurrence of each group.
 
     Returns the columns of ``docs`` with the shortened text, and ``n_dropped_lines``. First
@@ -167,8 +302,8 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, **option
     as do null and empty texts and rows without a doc_id. Rows that share a doc_id are
     treated alike. A document can end up with an empty text.
     """
-    lines = stored(comparable_lines(docs, min_words), "lines")
-    similar = stored(similar_lines(lines, **options), "similar-lines")
+    lines = stored(comparable_lines(docs, min_words, similarity), "lines")
+    similar = stored(similar_lines(lines, similarity, **options), "similar-lines")
     first = lines.groupBy("h").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
     grouped = first.join(similar.withColumnRenamed("node", "h"), "h", "left").withColumn("component", F.coalesce("component", "h"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1")
