@@ -232,6 +232,15 @@ def test_word_probabilities_sum_to_one():
     assert sum(10**x for x in fresh) == pytest.approx(1, abs=1e-4)
 
 
+def test_less_frequent_words_keep_their_own_contexts():
+    model = text_model.TextModel([b"w%d" % i for i in range(20_000)], np.arange(20_000, 0, -1), 200_010_000, 20_000)
+    words_read = np.random.default_rng(5).integers(0, 16_000, 60_000)
+    codes = model.contexts(words_read, np.array([0]))
+    assert (codes[0] == words_read).all()
+    slots = model.decisions(*codes)[-1]
+    assert slots.max() < text_model.SLOTS and len(np.unique(slots)) > 1 << 18
+
+
 def test_texts_scored_together_or_alone():
     rng = random.Random(11)
     texts = [[w.encode() for w in words(rng, n).split()] + [text_model.END] for n in (3, 700, 0, 128, 129, 2_900)]
