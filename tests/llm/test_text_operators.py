@@ -177,6 +177,15 @@ def test_only_outliers_of_a_group_are_rejected(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(80))
 
 
+def test_small_groups_are_judged_by_their_language_or_all(spark):
+    rng = random.Random(14)
+    good = [(i, words(rng, 120), "en" if i < 60 else "fr", f"s{i // 3}") for i in range(66)]
+    bad = [(i, "!# ".join(words(rng, 120).upper().split()), "en" if i % 2 else "fr", f"s{i}") for i in range(100, 106)]
+    got = quality_rules.judged_documents(spark.createDataFrame(good + bad, "doc_id long, text string, lang string, source string")).collect()
+    assert all(r.distance is not None for r in got)
+    assert sorted(r.doc_id for r in got if r.kept) == list(range(66))
+
+
 def test_mix_meets_its_targets(docs, rows):
     sized = docs.select("doc_id", "source", mixing.word_count("text").alias("size")).cache()
     got = mixing.with_mix(sized, block_words=8, shard_documents=5).collect()

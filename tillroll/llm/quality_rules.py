@@ -2,8 +2,8 @@
 
 Every text is reduced to a few counts. For each language and source, the minimum
 covariance determinant method finds the centre and spread of the bulk of its documents, and
-a document far from that centre in Mahalanobis distance is rejected. All steps are SQL
-functions and aggregates.
+a document far from that centre in Mahalanobis distance is rejected. Small groups are judged
+by their whole language, or by all documents. All steps are SQL functions and aggregates.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ MAX_REPEATED_PERCENT = 50
 BULK = 0.75
 STEPS = 3
 MIN_GROUP = 30
+EVERYTHING = "all"
 # Squared distance, in units of the bulk's spread, above which a document is an outlier.
 MAX_DISTANCE = 110.0
 # Median of the chi-squared distribution with as many degrees of freedom as FEATURES.
@@ -145,6 +146,7 @@ def robust_estimates(rows: DataFrame, steps: int = STEPS) -> DataFrame:
     Concentration steps: estimate from a subset, keep the BULK nearest documents, estimate
     again. There are two starts, all documents and those near the medians; each group keeps
     the result with the smaller determinant. ``scale`` fits the distances to a normal bulk.
+    Groups below MIN_GROUP rows have no estimate, save for the group EVERYTHING.
     """
     quartiles = rows.groupBy("grp").agg(
         *(F.percentile_approx(f, [0.25, 0.5, 0.75], 1000).alias(f"q_{f}") for f in FEATURES), F.count("*").alias("n")
@@ -153,7 +155,7 @@ def robust_estimates(rows: DataFrame, steps: int = STEPS) -> DataFrame:
         (F.pow((F.col(f) - F.col(f"q_{f}")[1]) / (F.col(f"q_{f}")[2] - F.col(f"q_{f}")[0] + FLOOR), 2) for f in FEATURES),
         F.lit(0.0),
     )
-    started = rows.join(quartiles.where(F.col("n") >= MIN_GROUP), "grp").withColumn("distance", from_median)
+    started = rows.join(quartiles.where((F.col("n") >= MIN_GROUP) | (F.col("grp") == EVERYTHING)), "grp").withColumn("distance", from_median)
     started = started.select("grp", *FEATURES, F.explode(F.array(F.lit(0), F.lit(1))).alias("start"), "distance")
     near = started.withColumn("distance", F.when(F.col("start") == 1, F.col("distance")).otherwise(0.0))
     keys = ["grp", "start"]
@@ -169,22 +171,32 @@ def robust_estimates(rows: DataFrame, steps: int = STEPS) -> DataFrame:
     return estimate.join(best.select("grp", "best.start", "best.scale"), keys).drop("start")
 
 
+def _nearest_estimates(rows: DataFrame) -> DataFrame:
+    """An estimate for each group: its own, else that of its language, else that of all rows."""
+    levels = F.array("grp", F.to_json(F.struct("lang")), F.lit(EVERYTHING))
+    passed = rows.where("not base_failed").select(F.explode(levels).alias("grp"), *FEATURES)
+    estimates = robust_estimates(passed).withColumnRenamed("grp", "of")
+    groups = rows.select("grp", "lang").distinct().select("grp", F.posexplode(levels).alias("level", "of"))
+    values = F.struct(*(c for c in estimates.columns if c != "of"))
+    return groups.join(estimates, "of").groupBy("grp").agg(F.min_by(values, "level").alias("e")).select("grp", "e.*")
+
+
 def judged_documents(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
     """Counts, base_failed, distance and kept for every document.
 
     base_failed: fewer than MIN_WORDS words, or over MAX_REPEATED_PERCENT percent of the
     words in repeated three-word windows. The others are kept unless they are outliers of
     their language and source. Groups with fewer than MIN_GROUP such documents are too
-    small to estimate, and all of theirs are kept. A null language or source is a value of
-    its own. One row per input row; an empty table gives an empty result.
+    small to estimate and are judged by their language, or by all documents if that is too
+    small as well. A null language or source is a value of its own. One row per input row;
+    an empty table gives an empty result.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    group = F.to_json(F.struct("lang", "source"))
+    group = F.to_json(F.struct("lang", "source", F.lit(True).alias("own")))
     rows = stored(
         text_counts(docs).withColumn("base_failed", failed).withColumn("grp", group).withColumns(_features()), "text-counts"
     )
-    estimates = robust_estimates(rows.where("not base_failed").select("grp", *FEATURES))
-    measured = _with_distance(rows.join(estimates, "grp", "left"))
+    measured = _with_distance(rows.join(_nearest_estimates(rows), "grp", "left"))
     distance = F.col("distance") / F.greatest(F.col("scale"), F.lit(1.0))
     return measured.select(
         *("doc_id", "lang", "source", "n_words", "word_chars"),
