@@ -307,6 +307,21 @@ def test_each_speaker_gets_a_view(spark):
     assert [first.text[s.start : s.start + s.length] for s in first.trained] == ["<|end|>\n"]
 
 
+def test_later_parts_keep_the_system_turns(spark):
+    turns = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 5, "bob", "yes"), (1, 6, "system", "be brief"), (1, 9, "system", "be kind"), (1, None, "ann", "bye")]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    got = {r.part: r for r in chat_format.rotated_dialogues(df, part_turns=4).collect() if r.speaker == "ann"}
+    kind, brief = "<|system|>\nbe kind<|end|>\n", "<|system|>\nbe brief<|end|>\n"
+    assert {part: r.text for part, r in got.items()} == {
+        0: kind + "<|assistant|>\nhi<|end|>\n",
+        1: kind + "<|user|>\nbob: yes<|end|>\n" + brief,
+        2: kind + brief + kind,
+        None: kind + brief + "<|assistant|>\nbye<|end|>\n",
+    }
+    last = got[None]
+    assert [last.text[s.start : s.start + s.length] for s in last.trained] == ["bye<|end|>\n"] and last.n_turns == 1
+
+
 def test_empty_tables_give_empty_results(empty, spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     sizes = empty.select("doc_id", "source", mixing.word_count("text").alias("size"))
