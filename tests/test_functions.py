@@ -78,3 +78,9 @@ def test_customer_ids_and_line_totals(spark):
     rows = df.select(customer_id_as_int("c").alias("c"), line_total("q", "p").alias("t")).collect()
     assert [r["c"] for r in rows] == [1000289, -3, None, None, None]
     assert [r["t"] for r in rows] == [Decimal("3.02"), Decimal("0.00"), None, None, None]
+
+
+def test_no_units_cost_nothing_at_any_finite_price(spark):
+    prices = [1e17, -1e300, 2.5, float("inf"), float("nan"), None]
+    df = spark.createDataFrame([(0, p) for p in prices] + [(1, 1e17)], "q int, p double")
+    assert [r.t for r in df.select(line_total("q", "p").alias("t")).collect()] == [0, 0, 0, None, None, None, None]

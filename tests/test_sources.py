@@ -224,3 +224,25 @@ def test_infer_schema_of_a_csv_folder(spark, sf_small, scratch):
     csv_text.write_csv(raw, f"{scratch}/csv")
     kinds = {r["name"]: r["type"] for r in csv_text.infer_csv_folder_schema(spark, f"{scratch}/csv").collect()}
     assert kinds["Quantity"] == "int" and kinds["CustomerID"] == "double" and kinds["StockCode"] == "string"
+
+
+def test_workbook_rows_without_numbers_and_iso_dates(spark):
+    """Rows count on from the last known number; date cells get the text form of all dates."""
+    header = [_t("A1", "InvoiceNo"), _t("B1", "InvoiceDate")]
+    dates = ["2024-01-05T08:26:00", "2024-01-05", "2024-01-05T08:26:59.7Z", "soon"]
+    rows = [("1", header)] + [("9" if i == 2 else "", [_t("A2", "7"), f'<c t="d"><v>{d}</v></c>']) for i, d in enumerate(dates)]
+    files = spark.createDataFrame([("a.xlsx", bytearray(_xlsx(rows)))], "file_name string, body binary")
+    found = workbooks.read_workbooks(files).orderBy("row_no").collect()
+    assert [(r.row_no, r.invoice_date) for r in found] == [
+        (2, "2024-01-05 08:26:00"),
+        (3, "2024-01-05 00:00:00"),
+        (9, "2024-01-05 08:27:00"),
+        (10, "soon"),
+    ]
+
+
+def test_inferred_numbers_are_numbers_to_the_ingest(spark):
+    body = ",".join(SOURCE_HEADERS) + "\n1,A,x,2,,5d,NaN,UK\n1,A,x,2,,1.5,2,UK\n"
+    parsed = csv_text.parse_csv_files(_files(spark, [("a.csv", body)]))
+    kinds = {r["name"]: r["type"] for r in csv_text.infer_csv_schema(parsed).collect()}
+    assert (kinds["Quantity"], kinds["UnitPrice"], kinds["CustomerID"]) == ("int", "string", "string")

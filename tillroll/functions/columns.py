@@ -52,10 +52,12 @@ def line_total(quantity: Column | str, unit_price: Column | str) -> Column:
 
     The price is first taken as its decimal value to 4 places, so the product is exact
     before the single rounding step (3 x 1.005 gives 3.02). Null when either input is
-    null or NaN, or when the result does not fit decimal(18,2).
+    null or NaN, or when the result does not fit decimal(18,2). No units cost nothing at any
+    finite price.
     """
-    price = _col(unit_price).try_cast("decimal(20,4)")
-    return F.round(_col(quantity).cast("decimal(10,0)") * price, 2).try_cast(LINE_TOTAL_TYPE)
+    quantity, unit_price = _col(quantity), _col(unit_price)
+    total = F.round(quantity.cast("decimal(10,0)") * unit_price.try_cast("decimal(20,4)"), 2).try_cast(LINE_TOTAL_TYPE)
+    return F.when((quantity == 0) & (F.abs(unit_price) < float("inf")), F.lit(0).cast(LINE_TOTAL_TYPE)).otherwise(total)
 
 
 def _unscaled(c: Column, scale: int) -> Column:

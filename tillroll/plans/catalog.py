@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schema
 from tillroll.functions import columns
-from tillroll.operators import approximate, cleaning, metrics, profiling
-from tillroll.plans import jobs
+from tillroll.operators import approximate, baskets, cleaning, customers, metrics, profiling, returns
+from tillroll.plans import incremental, jobs
 from tillroll.plans.workspace import current_generation, job_folder
 from tillroll.sources import csv_text, tables
 from tillroll.sources.tables import read_invoice_lines, read_or_empty, read_table, table_path
@@ -284,6 +284,19 @@ def frequent_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approximate.frequent_products(clean_lines(spark, tables_dir), 0.01)
 
 
+# Baskets and customers -------------------------------------------------------------------
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pairs that at least 1% of all orders hold."""
+    return baskets.products_bought_together(clean_lines(spark, tables_dir), 1)
+
+
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores from 1 to 5 for how recently, how often and for how much each customer buys."""
+    return customers.customer_value_scores(customer_order_stats(spark, tables_dir))
+
+
 # Jobs that store tables ----------------------------------------------------------------
 # Their output goes to a folder of the session's checkpoint location derived from the
 # job and the source, so a rerun replaces its own output.
@@ -323,6 +336,19 @@ def sales_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cancellation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancelled invoices, units and value per country and month."""
+    return returns.cancellation_summary(returns.cancellation_lines(invoice_lines(spark, tables_dir)))
+
+
+def net_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue net of returns; stores matched and unmatched cancellations."""
+    folder = job_folder(spark, "net_sales_job", _source(tables_dir, "invoice_lines"))
+    return jobs.net_sales_job(
+        invoice_lines(spark, tables_dir), f"{folder}/clean", f"{folder}/matched", f"{folder}/unmatched", f"{folder}/work"
+    )
+
+
 def csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exported CSV files, one row of (file_name, body) per file."""
     return read_table(spark, tables_dir, "csv_exports")
@@ -340,6 +366,14 @@ def csv_export_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def csv_incremental_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load new and changed export files into the stored clean table; report every file."""
+    source = _source(tables_dir, "csv_exports")
+    folder = job_folder(spark, "csv_incremental_load_job", source)
+    with _folder_lock(folder):
+        return incremental.load_exports(csv_exports(spark, tables_dir), f"{current_generation(spark, source, folder)}/clean_sales")
+
+
 def csv_rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export records with the wrong number of fields."""
     return csv_text.rejected_records(csv_text.parse_csv_files(csv_exports(spark, tables_dir)))

@@ -25,8 +25,9 @@ CUSTOMER_INT = (
 )
 
 LINE_TOTAL = (
+    "CASE WHEN quantity = 0 AND abs(unit_price) < 'inf'::DOUBLE THEN CAST(0 AS DECIMAL(18,2)) ELSE "
     "TRY_CAST(round(CAST(quantity AS DECIMAL(10,0)) * TRY_CAST(unit_price AS DECIMAL(20,4)), 2) "
-    "AS DECIMAL(18,2))"
+    "AS DECIMAL(18,2)) END"
 )
 
 # NaN payloads differ bit for bit; one NaN value keeps them equal for DISTINCT.
@@ -297,7 +298,78 @@ AVERAGE_ORDER_VALUE_SQL = f"SELECT avg_order_value FROM ({KPI_SUMMARY_SQL})"
 AVERAGE_ORDER_UNITS_SQL = f"SELECT avg_order_units FROM ({KPI_SUMMARY_SQL})"
 
 # Report name -> its DuckDB statement, for every report whose result is fixed exactly.
+CANCELLED_CTE = f"""
+cancelled AS (
+    SELECT *, year(invoice_time)::INTEGER AS year, month(invoice_time)::INTEGER AS month
+    FROM (
+        SELECT *, CAST({DATE_PARSE.format(c='invoice_date')} AS TIMESTAMP) AS invoice_time, {LINE_TOTAL} AS line_total,
+               {CUSTOMER_INT.format(c='customer_id')} AS customer
+        FROM (SELECT DISTINCT {NAN_SAFE_RAW} FROM invoice_lines WHERE starts_with(invoice_no, 'C') AND quantity < 0)
+    )
+)
+"""
+
+CANCELLATION_SUMMARY_SQL = f"""
+WITH {CANCELLED_CTE}
+SELECT country, year, month, count(DISTINCT invoice_no) AS n_invoices, CAST(-sum(quantity) AS BIGINT) AS units,
+       CAST(-sum(line_total) AS DECIMAL(28,2)) AS cancelled_value
+FROM cancelled GROUP BY country, year, month
+"""
+
+# Every cancellation with all purchases that it could reverse, of which the latest counts.
+NET_SALES_JOB_SQL = f"""
+{CLEAN_SALES_CTE}, {CANCELLED_CTE},
+numbered AS (SELECT row_number() OVER () AS line, * FROM cancelled),
+reversed AS (
+    SELECT r.line, any_value(r.line_total) AS line_total, max(p.invoice_date) AS sold
+    FROM numbered r JOIN clean p
+      ON p.customer_id = r.customer AND p.stock_code = r.stock_code
+     AND p.invoice_date <= r.invoice_time AND p.quantity >= -CAST(r.quantity AS BIGINT)
+    GROUP BY r.line
+),
+returned AS (
+    SELECT year(sold) AS year, month(sold) AS month, -sum(line_total) AS value FROM reversed GROUP BY ALL
+),
+months AS (SELECT year, month, sum(line_total) AS revenue FROM clean GROUP BY year, month)
+SELECT m.year, m.month, CAST(m.revenue AS DECIMAL(28,2)) AS gross_revenue,
+       CAST(coalesce(r.value, 0) AS DECIMAL(28,2)) AS returned_value,
+       CAST(m.revenue - coalesce(r.value, 0) AS DECIMAL(28,2)) AS net_revenue
+FROM months m LEFT JOIN returned r ON r.year = m.year AND r.month = m.month
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+{CLEAN_SALES_CTE},
+held AS (SELECT DISTINCT coalesce(invoice_no, chr(0)) AS invoice_no, stock_code FROM clean),
+orders AS (SELECT count(DISTINCT invoice_no) AS n FROM held),
+products AS (SELECT stock_code, count(*) AS n FROM held GROUP BY stock_code),
+pairs AS (
+    SELECT a.stock_code, b.stock_code AS other_code, count(*) AS n
+    FROM held a JOIN held b ON a.invoice_no = b.invoice_no AND a.stock_code <> b.stock_code GROUP BY ALL
+)
+SELECT p.stock_code, other_code, p.n AS n_orders, p.n / a.n AS confidence, (p.n / a.n) / (b.n / o.n) AS lift
+FROM pairs p JOIN products a ON a.stock_code = p.stock_code JOIN products b ON b.stock_code = other_code, orders o
+WHERE 100 * p.n >= o.n
+"""
+
+CUSTOMER_VALUE_SCORES_SQL = f"""
+{CLEAN_SALES_CTE},
+stats AS (
+    SELECT customer_id, max(invoice_date) AS last_purchase, count(DISTINCT coalesce(invoice_no, chr(0))) AS n_orders,
+           CAST(sum(line_total) AS DECIMAL(28,2)) AS revenue
+    FROM clean GROUP BY customer_id
+)
+SELECT customer_id, last_purchase, n_orders, revenue,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_purchase NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY n_orders) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS revenue_score
+FROM stats
+"""
+
 REPORT_SQL = {
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "customer_value_scores": CUSTOMER_VALUE_SCORES_SQL,
+    "cancellation_summary": CANCELLATION_SUMMARY_SQL,
+    "net_sales_job": NET_SALES_JOB_SQL,
     "raw_row_count": RAW_ROW_COUNT_SQL,
     "null_counts": NULL_COUNTS_SQL,
     "preview_rows": PREVIEW_ROWS_SQL,

@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, metrics, profiling
+from tillroll.operators import cleaning, metrics, profiling, returns
 from tillroll.schema import RAW_COLUMNS, RAW_SCHEMA
 from tillroll.sources import csv_text, tables, workbooks
 
@@ -167,6 +167,21 @@ def workbook_conversion_job(files: DataFrame, rows_path: str, archive_path: str)
     return rows
 
 
+def net_sales_job(raw: DataFrame, clean_path: str, matched_path: str, unmatched_path: str, work_path: str) -> DataFrame:
+    """Monthly revenue net of returns, each return counted in the month of its purchase.
+
+    Stores the clean lines, every matched cancellation with the purchase it reverses, and
+    the unmatched cancellations, each replacing earlier output; ``work_path`` holds
+    intermediate tables.
+    """
+    check_separate(clean=clean_path, matched=matched_path, unmatched=unmatched_path, work=work_path)
+    clean = tables.store_and_verify(cleaning.clean_sales(raw), clean_path)
+    cancelled = returns.match_cancellations(clean, returns.cancellation_lines(raw), work_path)
+    matched = tables.store_and_verify(cancelled.where("purchase is not null"), matched_path)
+    tables.write_parquet(cancelled.where("purchase is null").drop("purchase"), unmatched_path)
+    return returns.net_monthly_revenue(clean, matched)
+
+
 def raw_lines_of(df: DataFrame) -> DataFrame:
     """The eight raw columns of any source's rows, cast to the raw schema."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])

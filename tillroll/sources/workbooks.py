@@ -91,6 +91,16 @@ def _serial_to_text(serial: float, date1904: bool) -> str | None:
     return value.strftime("%Y-%m-%d %H:%M:%S")
 
 
+def _iso_to_text(text: str) -> str:
+    """An ISO 8601 date cell as ``yyyy-MM-dd HH:mm:ss``, rounded to the second; other text as given."""
+    import datetime as dt
+
+    try:
+        return (dt.datetime.fromisoformat(text) + dt.timedelta(milliseconds=500)).strftime("%Y-%m-%d %H:%M:%S")
+    except (ValueError, OverflowError):
+        return text
+
+
 def _number(text: str | None) -> float | None:
     if text is None:
         return None
@@ -160,16 +170,18 @@ def _shared_strings(z) -> list[str]:
 def _sheet_rows(z, sheet_path: str, shared: list[str]):
     """Yield (row_no, {column index: (kind, text)}) for every row of a sheet.
 
-    ``kind`` is "s" for text (shared, inline or formula strings) and "n" or "b" for
-    numbers and booleans. Empty and error cells have no text (None).
+    ``kind`` is "s" for text (shared, inline or formula strings), "d" for ISO dates and "n"
+    or "b" for numbers and booleans. Empty and error cells have no text (None). A row
+    without a number follows the one before it.
     """
     import xml.etree.ElementTree as ET
 
+    row_no = 0
     with z.open(sheet_path) as f:
         for _, el in ET.iterparse(f, events=("end",)):
             if el.tag != f"{_MAIN_NS}row":
                 continue
-            row_no = int(el.get("r")) if el.get("r") else None
+            row_no = int(el.get("r") or row_no + 1)
             cells = {}
             for pos, c in enumerate(el.iter(f"{_MAIN_NS}c")):
                 ref = c.get("r")
@@ -242,7 +254,7 @@ def _emit(file_name, rows, date1904, out, flush):
             if col in ("invoice_no", "stock_code", "description", "country"):
                 values[col] = _integer_text(text) if numeric else text
             elif col == "invoice_date":
-                values[col] = _serial_to_text(_number(text), date1904) if numeric else text
+                values[col] = _serial_to_text(_number(text), date1904) if numeric else _iso_to_text(text) if kind == "d" else text
             elif col == "quantity":
                 x = _number(text)
                 values[col] = int(x) if x is not None and x == x and _INT_MIN <= x <= _INT_MAX else None
