@@ -336,3 +336,25 @@ def test_empty_tables_give_empty_results(empty, spark):
         html_text.with_main_text(pages, html_text.trained_trees(pages)),
     ):
         assert df.count() == 0
+
+
+def test_page_that_ends_inside_a_tag():
+    """A cut-off tag is no text, and its many attributes are read once."""
+    broken = "<div " + " ".join(f'a{i}="1"' for i in range(2000))
+    for page in (f"<p>in</p>{broken}", f"<p>in</p>{broken} b='"):
+        assert [n.text for n in html_text.page_nodes(page) if n.text] == ["in"]
+    assert [n.text for n in html_text.page_nodes("a < b") if n.text] == ["a < b"]
+
+
+def test_url_filter_without_pages_or_labels(spark):
+    pages = spark.createDataFrame([(1, "http://a.example/x"), (2, None)], "page_id long, url string")
+    labelled = spark.createDataFrame([("http://a.example", None)], "url string, blocked int")
+    assert [r.verdict for r in url_filters.judged_urls(pages, labelled).collect()] == ["allow", "allow"]
+    assert url_filters.judged_urls(pages.limit(0), labelled).count() == 0
+
+
+def test_different_words_never_count_as_equal(spark):
+    """Lines with 3 of 10 words changed stay, however alike the hashes of their words are."""
+    texts = [" ".join(f"w{i * 7919 + j * (i > 6)}" for i in range(10)) for j in range(3000)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert line_dedup.without_repeated_lines(docs).where("n_dropped_lines > 0").count() == 0

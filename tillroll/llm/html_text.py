@@ -27,8 +27,10 @@ TRAINING_PAGES = 400
 TREES, DEPTH = 8, 3
 HASHED_TOKENS = 128
 
+# A tag's attributes; possessive, so that a page that ends inside a tag is read only once.
+ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+"
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)>|[^<]+|<", re.S
+    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)({ATTRIBUTES})>|</?[a-zA-Z]{ATTRIBUTES}\Z|[^<]+|<", re.S
 )
 ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements that stay part of the text around them.
@@ -83,7 +85,8 @@ def page_nodes(page: str) -> list[Node]:
         at = token.end()
         tag = (token[2] or "").lower()
         if not tag:
-            if not token[0].startswith(("<!", "<?")):
+            # Comments, declarations and a tag that the end of the page cuts off are no text.
+            if token[0] == "<" or not token[0].startswith("<"):
                 run.append(token[0])
                 linked += in_link * len(token[0])
         elif tag in INLINE:

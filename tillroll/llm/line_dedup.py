@@ -31,7 +31,7 @@ GROUP_ROWS = 20_000
 # Words of an unchanged run that pairs are chosen from, at most.
 RUN_WORDS = 4
 # Bits of a line's word sketch when it is looked up by word pairs, and when words are compared.
-LINK_BITS, COMPARE_BITS = 512, 4096
+LINK_BITS, COMPARE_BITS = 64, 4096
 SMALL_BUCKET = 16
 
 
@@ -109,7 +109,7 @@ def _pair_keys(pairs: np.ndarray, lengths: np.ndarray, starts: np.ndarray, sizes
 
 
 def _fingerprinted_lines(text: str, min_words: int, similarity: float) -> tuple:
-    """Line numbers, hashes, fingerprints, 2-byte word codes and keys of the lines of one text."""
+    """Line numbers, hashes, fingerprints, 4-byte word codes and keys of the lines of one text."""
     numbers, hashes, starts, digests, lengths = [], [], [], [], []
     for number, line in enumerate(text.lower().split("\n")):
         words = line.split()
@@ -129,7 +129,7 @@ def _fingerprinted_lines(text: str, min_words: int, similarity: float) -> tuple:
         ones = np.add.reduceat(bits, np.array(starts[i : i + 256]) - low, axis=0, dtype=np.int64)
         sizes = np.diff([*starts[i : i + 256], high])
         fps[i : i + 256] = np.packbits(2 * ones > sizes[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
-    short = codes.astype("<u2")
+    short = codes.astype("<u4")
     first = np.array(starts, np.int64)
     sizes = np.array(ends[: len(starts)], np.int64) - first
     keys = _pair_keys(pairs, np.array(lengths, np.int64), first, sizes, similarity)
@@ -230,7 +230,7 @@ def key_links(lines: DataFrame, similarity: float = MIN_SIMILARITY, group_rows:
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [np.frombuffer(w, "<u2") for w in batch.column(1).to_pylist()]
+            words = [np.frombuffer(w, "<u4") for w in batch.column(1).to_pylist()]
             sketches = pa.array([_sketch(w, LINK_BITS).tobytes() for w in words], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(w) for w in words], pa.int32()), sketches], ["h", "n", "sketch"])
 
@@ -274,7 +274,7 @@ def similar_lines(lines: DataFrame, similarity: float = MIN_SIMILARITY, max_bits
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def compared(rows: list[tuple]) -> pa.RecordBatch:
             _, h, words = zip(*rows, strict=True)
-            words = [np.frombuffer(w, "<u2") for w in words]
+            words = [np.frombuffer(w, "<u4") for w in words]
             sketches = np.stack([_sketch(w, COMPARE_BITS) for w in words])
             pairs = list(_similar_pairs(sketches, np.array([len(w) for w in words]), similarity, words))
             return pa.RecordBatch.from_arrays([pa.array([h[p[i]] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])

@@ -59,14 +59,17 @@ def _grams() -> Column:
     return F.concat(*(_grams_of(part, mark, n) for part, mark in (("host", "h:"), ("path", "p:")) for n in GRAM_SIZES))
 
 
-def trained_filter(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> PipelineModel:
+def trained_filter(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> PipelineModel | None:
     """Fit the classifier on (url, blocked) rows, ``blocked`` being 0 or 1.
 
     Uses at most ``max_labelled`` rows, chosen by a hash of the URL. Rows without a label
-    are left out. With one label only, the model always gives that label.
+    are left out. With one label only, the model always gives that label; without any row
+    there is no model.
     """
     rows = labelled.where("blocked is not null").orderBy(F.xxhash64("url")).limit(max_labelled)
     rows = with_host_and_path(rows).select(_grams().alias("grams"), F.col("blocked").cast("double").alias("label"))
+    if rows.isEmpty():
+        return None
     counts = HashingTF(inputCol="grams", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
     return Pipeline(stages=[counts, LogisticRegression(maxIter=50, regParam=0.002)]).fit(rows)
 
@@ -76,10 +79,12 @@ def judged_urls(pages: DataFrame, labelled: DataFrame, rules=RULES) -> DataFrame
 
     verdict is ``allow`` or ``block``: the rule's where one fits, else the classifier's. A
     null URL or one without ``://`` has an empty host and path and goes to the classifier.
+    Without labelled URLs the classifier allows everything. No pages give an empty result.
     """
     rule, decision = matching_rule(rules)
     rows = with_host_and_path(pages.select("page_id", "url")).withColumn("grams", _grams())
-    judged = trained_filter(labelled).transform(rows)
+    model = trained_filter(labelled)
+    judged = model.transform(rows) if model else rows.withColumn("prediction", F.lit(0.0))
     learned = F.when(F.col("prediction") > 0.5, "block").otherwise("allow")
     return judged.select(
         "page_id", "host", "path", rule.alias("rule"), F.coalesce(decision, learned).alias("verdict"), learned.alias("learned")
