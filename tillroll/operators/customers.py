@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import rounded_ratio
 from tillroll.operators.ranking import number_sorted_rows
 from tillroll.plans.workspace import checkpoint_root
+from tillroll.schema import SHARE_TYPE
 
 LEVELS = 5
 
@@ -42,3 +44,24 @@ def customer_value_scores(order_stats: DataFrame, levels: int = LEVELS) -> DataF
     if not n:
         return stats.withColumns({score: F.lit(1) for score in scores.values()})
     return stats.withColumns({score: _level(stats, measure, n, levels) for measure, score in scores.items()})
+
+
+def customer_retention(clean: DataFrame) -> DataFrame:
+    """How many customers of each first month buy again so many months later.
+
+    ``retained_pct`` is their share of all customers with that first month. Lines without a
+    date do not count; lines without a customer are one customer. Each customer has at most
+    one row for each month by the time rows are compared.
+    """
+    month = (F.year("invoice_date") * 12 + F.month("invoice_date") - 1).alias("month")
+    active = clean.where("invoice_date is not null").select("customer_id", month).distinct()
+    first = active.withColumn("first", F.min("month").over(Window.partitionBy("customer_id")))
+    counts = first.groupBy("first", (F.col("month") - F.col("first")).alias("months_later")).agg(F.count("*").alias("n_customers"))
+    of_all = F.max("n_customers").over(Window.partitionBy("first"))
+    return counts.withColumn("all", of_all).select(
+        F.floor(F.col("first") / 12).cast("int").alias("first_year"),
+        (F.col("first") % 12 + 1).alias("first_month"),
+        "months_later",
+        "n_customers",
+        rounded_ratio("n_customers", "all", 2, numerator_scale=0, multiplier=100).cast(SHARE_TYPE).alias("retained_pct"),
+    )

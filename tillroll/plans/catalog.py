@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schema
 from tillroll.functions import columns
-from tillroll.operators import approximate, baskets, cleaning, customers, metrics, profiling, returns
+from tillroll.operators import approximate, baskets, cleaning, customers, metrics, profiling, returns, trends
 from tillroll.plans import incremental, jobs
 from tillroll.plans.workspace import current_generation, job_folder
 from tillroll.sources import csv_text, tables
@@ -297,6 +297,16 @@ def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_value_scores(customer_order_stats(spark, tables_dir))
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of each first month who buy again in later months."""
+    return customers.customer_retention(clean_lines(spark, tables_dir))
+
+
+def revenue_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks from which a product's revenue stays at a new level."""
+    return trends.revenue_level_shifts(clean_lines(spark, tables_dir))
+
+
 # Jobs that store tables ----------------------------------------------------------------
 # Their output goes to a folder of the session's checkpoint location derived from the
 # job and the source, so a rerun replaces its own output.

@@ -365,7 +365,21 @@ SELECT customer_id, last_purchase, n_orders, revenue,
 FROM stats
 """
 
+CUSTOMER_RETENTION_SQL = f"""
+{CLEAN_SALES_CTE},
+active AS (
+    SELECT DISTINCT coalesce(customer_id, -1) AS customer, 12 * year + month - 1 AS month FROM clean WHERE invoice_date IS NOT NULL
+),
+firsts AS (SELECT customer, min(month) AS first FROM active GROUP BY customer),
+sizes AS (SELECT first, count(*) AS n FROM firsts GROUP BY first)
+SELECT CAST(first // 12 AS INTEGER) AS first_year, CAST(first % 12 + 1 AS INTEGER) AS first_month,
+       CAST(month - first AS INTEGER) AS months_later, count(*) AS n_customers,
+       CAST(CAST((20000 * count(*) + any_value(s.n)) // (2 * any_value(s.n)) AS DECIMAL(7,0)) * 0.01 AS DECIMAL(5,2)) AS retained_pct
+FROM active JOIN firsts USING (customer) JOIN sizes s USING (first) GROUP BY first, month
+"""
+
 REPORT_SQL = {
+    "customer_retention": CUSTOMER_RETENTION_SQL,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "customer_value_scores": CUSTOMER_VALUE_SCORES_SQL,
     "cancellation_summary": CANCELLATION_SUMMARY_SQL,
