@@ -88,7 +88,7 @@ def test_divergence_equals_sql(spark, sf_small, odd_tables):
 def test_divergence_of_sources_without_terms(spark):
     rows = [(1, None, "en", "a"), (2, "12 34", "en", "b"), (3, "", None, None), (3, "x", "", "c")] + [(4, "é e", "fr", s) for s in "ab" * 6]
     docs = spark.createDataFrame(rows, DOCUMENT).withColumns({"term": F.lit(1), "p": F.lit(2)})
-    got = {tuple(r) for r in divergence.source_divergence(docs, slices=3).collect()}
+    got = {tuple(r) for r in divergence.source_divergence(docs, slice_rows=1).collect()}
     pairs = {("en", "a", "b"), ("en", "b", "a"), ("", "", "c"), ("", "c", ""), ("fr", "a", "b"), ("fr", "b", "a")}
     assert got == {(lang, a, "pair", b, 0, 1) for lang, a, b in pairs}
     assert divergence.source_divergence(docs.limit(0)).count() == 0
@@ -96,10 +96,10 @@ def test_divergence_of_sources_without_terms(spark):
 
 def test_skyband_keeps_the_best_of_any_split(spark):
     rng = random.Random(8)
-    rows = [("x", "s", f"t{i:03}", rng.randint(1, 30), rng.randint(30, 60)) for i in range(900)]
-    table = spark.createDataFrame(rows, "lang string, source string, term string, n long, lang_n long")
+    rows = [(i % 2, i, rng.randint(1, 30), rng.randint(30, 60)) for i in range(1800)]
+    table = spark.createDataFrame(rows, "source_no long, term_no long, n long, lang_n long")
     expected = {
-        r for r in rows if sum(q[3] >= r[3] and q[4] <= r[4] and q[2] < r[2] for q in rows) < 3
+        r for r in rows if sum(q[0] == r[0] and q[1] < r[1] and q[2] >= r[2] and q[3] <= r[3] for q in rows) < 3
     }
     once = divergence.skyband(table.repartition(5), 3)
     assert once.count() >= len(expected)

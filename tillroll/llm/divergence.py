@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +24,9 @@ TOP_TERMS = 10
 COUNTED_TERMS = 500_000
 # Term counts that one task compares between all sources at a time.
 BLOCK_SHARES = 200_000
+# Term counts in one slice of a language, about, and rows that a task ranks at a time.
+SLICE_ROWS = 1_000_000
+HELD_ROWS = 100_000
 # Terms that are compared with all that stayed so far at a time.
 SKYBAND_ROWS = 512
 
@@ -134,124 +136,109 @@ def skyband(rows: DataFrame, k: int = TOP_TERMS) -> DataFrame:
     count in the language, and comes earlier in UTF-8 order. Such a term ranks higher in any
     order that rewards these three. So the first ``k`` of all terms are among the rows
     that stay, and applying this again to the union of several results loses none of them.
-    ``rows`` has (lang, source, term, n, lang_n) and more; a partition is read as a stream.
+    ``rows`` has whole numbers (source_no, term_no, n, lang_n) and more; ``term_no`` follows
+    the order of terms. A partition is read as a stream.
     """
     ship_library(rows.sparkSession)
-    names = rows.columns
 
     def reduced(table: pa.Table) -> pa.Table:
-        count, in_lang = (table.column(c).to_numpy() for c in ("n", "lang_n"))
-        terms = np.array([t.encode() for t in table.column("term").to_pylist()], object)
-        place = np.empty(len(terms), np.int64)
-        place[np.argsort(terms, kind="stable")] = np.arange(len(terms))
+        source, term, count, in_lang = (table.column(c).to_numpy() for c in ("source_no", "term_no", "n", "lang_n"))
         # All terms that can be ahead of one come before it; k of those that stayed suffice.
-        order = np.lexsort((place, in_lang, -count))
-        kept = order[:0]
+        order = np.lexsort((term, in_lang, -count, source))
+        stay = [order[:0]]
+        for of_source in np.split(order, np.flatnonzero(np.diff(source[order])) + 1):
+            kept = order[:0]
 
-        def free(some: np.ndarray) -> np.ndarray:
-            ahead = (in_lang[kept] <= in_lang[some, None]) & (place[kept] < place[some, None])
-            return some[np.count_nonzero(ahead, axis=1) < k]
+            def free(some: np.ndarray) -> np.ndarray:
+                ahead = (in_lang[kept] <= in_lang[some, None]) & (term[kept] < term[some, None])
+                return some[np.count_nonzero(ahead, axis=1) < k]
 
-        for start in range(0, len(order), SKYBAND_ROWS):
-            for i in free(order[start : start + SKYBAND_ROWS]):
-                kept = np.append(kept, free(np.array([i])))
-        return table.take(pa.array(kept))
+            for start in range(0, len(of_source), SKYBAND_ROWS):
+                for i in free(of_source[start : start + SKYBAND_ROWS]):
+                    kept = np.append(kept, free(np.array([i])))
+            stay.append(kept)
+        return table.take(pa.array(np.concatenate(stay)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: dict[tuple[str, str], pa.Table] = {}
+        best, held, n = [], [], 0
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            keys = table.select(["lang", "source"]).group_by(["lang", "source"]).aggregate([]).to_pylist()
-            for key in keys:
-                of_key = pc.and_(pc.equal(table["lang"], key["lang"]), pc.equal(table["source"], key["source"]))
-                rows_of_key = table.filter(of_key)
-                at = key["lang"], key["source"]
-                best[at] = reduced(pa.concat_tables([best[at], rows_of_key]) if at in best else rows_of_key)
-        for table in best.values():
-            yield from table.select(names).to_batches()
+            held.append(batch)
+            n += batch.num_rows
+            if n >= HELD_ROWS:
+                best, held, n = reduced(pa.Table.from_batches(best + held)).to_batches(), [], 0
+        if best or held:
+            yield from reduced(pa.Table.from_batches(best + held)).to_batches()
 
     return rows.mapInArrow(run, rows.schema)
 
 
 def distinctive_terms(shares: DataFrame, k: int = TOP_TERMS) -> DataFrame:
-    """The ``k`` terms that are most over-represented in each source, compared with its language."""
-    over = shares.where("n > 0 and p > q").select("lang", "source", "term", "n", "lang_n", "p", "q")
-    merged = skyband(skyband(over, k).repartition("lang", "source"), k)
-    best = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    return (
-        merged.select("lang", "source", F.col("term").alias("item"), F.expr("(p - q) * (p - q) div (p + q)").alias("value"))
-        .withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= k)
-    )
+    """(source_no, term_no, value, rank): the ``k`` terms that exceed their share in the language most."""
+    over = shares.where("n > 0 and p > q").select("source_no", "term_no", "n", "lang_n", "p", "q")
+    merged = skyband(skyband(over, k).repartition("source_no"), k)
+    best = Window.partitionBy("source_no").orderBy(F.desc("value"), "term_no")
+    valued = merged.select("source_no", "term_no", F.expr("(p - q) * (p - q) div (p + q)").alias("value"))
+    return valued.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
 
-def source_distances(shares: DataFrame, groups: DataFrame, slices: int) -> DataFrame:
-    """(lang, source, item, value): the summed difference of every two sources of a language.
+def source_distances(shares: DataFrame, sources: DataFrame, slices: int) -> DataFrame:
+    """(source_no, other_no, value): the summed difference of every two sources of a language.
 
     The terms of a language are dealt into ``slices``. Each slice also gets one row for
     every source with its share of a term that it lacks, so a task can compare all sources
-    over a block of terms at a time. It holds one block and one sum for each pair of sources,
-    which is no more than the result has.
+    over a block of terms at a time. Besides a slice it holds one sum for each pair of
+    sources, which is no more than the result has.
     """
     ship_library(shares.sparkSession)
     every = F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice")
-    lacking = groups.select("lang", every, F.lit("").alias("term"), "source", F.col("p0").alias("p"))
-    listed = shares.where("n > 0").select("lang", F.pmod(F.xxhash64("term"), F.lit(slices)).cast("int").alias("slice"), "term", "source", "p")
-    names = ["lang", "source", "item", "value"]
+    lacking = sources.select("lang_no", every, F.lit(-1).cast("long").alias("term_no"), "source_no", F.col("p0").alias("p"))
+    listed = shares.select("lang_no", F.pmod(F.xxhash64("term_no"), F.lit(slices)).cast("int").alias("slice"), "term_no", "source_no", "p")
+
+    def compared(table: pa.Table) -> pa.Table:
+        term, source, p = (table.column(c).to_numpy() for c in ("term_no", "source_no", "p"))
+        first = np.flatnonzero(term < 0)
+        first = first[np.argsort(source[first])]
+        numbers, without = source[first], p[first]
+        rest = np.flatnonzero(term >= 0)
+        rest = rest[np.argsort(term[rest], kind="stable")]
+        row = np.cumsum(np.diff(term[rest], prepend=-1) != 0) - 1
+        sums = np.zeros((len(numbers), len(numbers)), np.int64)
+        step = max(1, BLOCK_SHARES // len(numbers))
+        for start in range(0, row[-1] + 1 if len(row) else 0, step):
+            low, high = np.searchsorted(row, (start, start + step))
+            block = np.tile(without, (row[high - 1] + 1 - start, 1))
+            block[row[low:high] - start, np.searchsorted(numbers, source[rest[low:high]])] = p[rest[low:high]]
+            for i in range(len(numbers) - 1):
+                one, others = block[:, i : i + 1], block[:, i + 1 :]
+                sums[i, i + 1 :] += ((others - one) ** 2 // (others + one)).sum(axis=0)
+        a, b = np.nonzero(~np.eye(len(numbers), dtype=bool))
+        return pa.table({"source_no": numbers[a], "other_no": numbers[b], "value": (sums + sums.T)[a, b]})
+
+    dealt = lacking.unionByName(listed).groupBy("lang_no", "slice")
+    found = dealt.applyInArrow(compared, "source_no long, other_no long, value long")
+    return found.groupBy("source_no", "other_no").agg(F.sum("value").alias("value"))
+
+
+def _numbered_sources(counts: DataFrame, used: DataFrame, kept: DataFrame) -> DataFrame:
+    """Every source with a number, its totals, and ``p0``, the share of a term that it lacks.
+
+    A language without terms has no shares; its sources are 0 apart.
+    """
+    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    sources = (
+        counts.where("term = ''")
+        .select("lang", "source")
+        .join(totals, ["lang", "source"], "left")
+        .join(langs, "lang", "left")
+        .na.fill(0, ["total", "terms", "lang_total"])
+        .withColumn("p0", F.when(F.col("terms") > 0, _share("0L", "total", "terms")).otherwise(1))
+    )
+    numbered = stored(sources.withColumn("source_no", F.monotonically_increasing_id()), "sources")
+    return numbered.withColumn("lang_no", F.min("source_no").over(Window.partitionBy("lang")))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, sources, p0, rows, n_terms, last = None, {}, [], [], 0, ""
-        sums = np.zeros((0, 0), np.int64)
-
-        def add_block() -> None:
-            nonlocal rows, n_terms, sums
-            base = np.array(p0, np.int64)
-            if len(sums) < len(base):
-                sums = np.zeros((len(base), len(base)), np.int64)
-            if rows:
-                block = np.tile(base, (n_terms, 1))
-                at = np.array(rows, np.int64)
-                block[at[:, 0], at[:, 1]] = at[:, 2]
-                for i in range(len(base)):
-                    apart = block - block[:, i : i + 1]
-                    sums[i] += (apart * apart // (block + block[:, i : i + 1])).sum(axis=0)
-            rows, n_terms = [], 0
-
-        def result() -> pa.RecordBatch:
-            lang = current[0]
-            of = list(sources)
-            found = [(lang, of[i], of[j], int(sums[i, j])) for i in range(len(of)) for j in range(len(of)) if i != j]
-            columns = zip(*found, strict=True) if found else [[]] * 4
-            types = (pa.string(), pa.string(), pa.string(), pa.int64())
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-        for batch in batches:
-            for lang, part, term, source, p in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if (lang, part) != current:
-                    if current:
-                        add_block()
-                        yield result()
-                    current, sources, p0, last = (lang, part), {}, [], ""
-                    sums = np.zeros((0, 0), np.int64)
-                if not term:
-                    sources[source] = len(p0)
-                    p0.append(p)
-                    continue
-                if term != last:
-                    if n_terms * len(p0) >= BLOCK_SHARES:
-                        add_block()
-                    last, n_terms = term, n_terms + 1
-                rows.append((n_terms - 1, sources[source], p))
-        if current:
-            add_block()
-            yield result()
-
-    dealt = lacking.unionByName(listed).repartition("lang", "slice").sortWithinPartitions("lang", "slice", "term", "source")
-    found = dealt.mapInArrow(run, "lang string, source string, item string, value long")
-    return found.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
-
-
-def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, k: int = TOP_TERMS, slices: int | None = None) -> DataFrame:
+def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, k: int = TOP_TERMS, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Distances between the sources of each language, and the terms that set each apart.
 
     Terms count if at least ``min_documents`` documents of the language hold them. Returns
@@ -263,37 +250,29 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, k: in
     ones too. Sources without terms are compared like any other. An empty table gives an
     empty result. Only lang, source and text are read.
     """
-    slices = slices or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = stored(term_counts(docs), "term-counts")
     in_lang = counts.where("term != ''").groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-    kept = stored(in_lang.where(F.col("docs") >= min_documents).drop("docs"), "kept-terms")
-    used = stored(counts.drop("docs").join(kept, ["lang", "term"]), "used-terms")
-
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = (
-        counts.where("term = ''")
-        .select("lang", "source")
-        .join(totals, ["lang", "source"], "left")
-        .join(langs, "lang", "left")
-        .na.fill(0, ["total", "terms", "lang_total"])
-    )
-    # A language without terms has no shares; its sources are 0 apart.
-    groups = stored(groups.withColumn("p0", F.when(F.col("terms") > 0, _share("0L", "total", "terms")).otherwise(1)), "sources")
+    # Numbers given after a sort follow the UTF-8 order of the terms, so they stand for them below.
+    ordered = in_lang.where(F.col("docs") >= min_documents).drop("docs").orderBy("term", "lang")
+    kept = stored(ordered.withColumn("term_no", F.monotonically_increasing_id()), "kept-terms")
+    used = stored(counts.drop("docs").join(kept, ["lang", "term"]).drop("term"), "used-terms")
+    sources = stored(_numbered_sources(counts, used, kept), "numbered-sources")
     shares = stored(
-        used.join(groups.drop("p0"), ["lang", "source"])
-        .withColumns({"p": _share("n", "total", "terms"), "q": _share("lang_n", "lang_total", "terms")}),
+        used.join(sources, ["lang", "source"]).select(
+            "lang_no", "source_no", "term_no", "n", "lang_n", _share("n", "total", "terms").alias("p"), _share("lang_n", "lang_total", "terms").alias("q")
+        ),
         "term-shares",
     )
 
-    distances = source_distances(shares, groups, slices)
-    # Terms that neither of two sources has add the same difference each time.
+    names = sources.select("source_no", "lang", "source")
+    others = sources.select(F.col("source_no").alias("other_no"), F.col("source").alias("item"))
     by_distance = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    pairs = distances.withColumn("rank", F.row_number().over(by_distance))
+    distances = source_distances(shares, sources, 1 + shares.count() // slice_rows)
+    pairs = distances.join(names, "source_no").join(others, "other_no").withColumn("rank", F.row_number().over(by_distance))
+    terms = distinctive_terms(shares, k).join(names, "source_no").join(kept.select("term_no", F.col("term").alias("item")), "term_no")
     columns = ("lang", "source", "part", "item", "value", "rank")
     return (
-        pairs.withColumn("part", F.lit("pair")).select(*columns)
-        .unionByName(distinctive_terms(shares, k).withColumn("part", F.lit("term")).select(*columns))
+        pairs.withColumn("part", F.lit("pair")).select(*columns).unionByName(terms.withColumn("part", F.lit("term")).select(*columns))
     )
 
 
