@@ -23,7 +23,7 @@ from tillroll.plans import incremental, jobs
 from tillroll.plans.workspace import current_generation, job_folder
 from tillroll.sources import csv_text, tables
 from tillroll.sources.tables import read_invoice_lines, read_or_empty, read_table, table_path
-from tillroll.streaming import feed, payloads, reports
+from tillroll.streaming import feed, payloads, reports, visits
 
 
 def invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def _code_digest(*modules) -> str:
 
 
 # Digest of the code that defines what the feed's streams store.
-FEED_CODE = _code_digest(cleaning, columns, feed, metrics, payloads, reports, schema)
+FEED_CODE = _code_digest(cleaning, columns, feed, metrics, payloads, reports, schema, visits)
 # Feed files in one micro-batch; a long feed is read in many batches.
 FEED_FILES_PER_BATCH = 1000
 
@@ -495,6 +495,17 @@ def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_or_empty(spark, f"{folder}/late_lines", reports.LATE_LINES_SCHEMA)
 
 
+def stream_customer_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers' orders grouped into visits, kept current from the feed."""
+    folder = _cleaned(spark, tables_dir)
+    with _folder_lock(folder):
+        lines = feed.read_clean_lines(spark, f"{folder}/clean", stream=True)
+        visits.update_visits(
+            lines, f"{folder}/clean", f"{folder}/customer_visits", f"{folder}/checkpoints/customer_visits"
+        ).awaitTermination()
+    return visits.current_visits(spark, f"{folder}/customer_visits")
+
+
 def stream_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue kept current from the feed."""
     return _report(spark, tables_dir, "monthly_revenue", reports.monthly_revenue)

@@ -99,7 +99,19 @@ STREAM_REVENUE_BY_COUNTRY_SQL = (
     + ")"
 )
 
+STREAM_CUSTOMER_VISITS_SQL = FEED_CLEAN_CTE + """,
+apart AS (
+    SELECT *, coalesce(invoice_date - lag(invoice_date) OVER customers > INTERVAL 24 HOUR, true)::INTEGER AS starts
+    FROM clean WHERE invoice_date IS NOT NULL WINDOW customers AS (PARTITION BY customer_id ORDER BY invoice_date, msg_offset)
+),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY customer_id ORDER BY invoice_date, msg_offset) AS visit FROM apart)
+SELECT customer_id, min(invoice_date) AS visit_start, max(invoice_date) AS visit_end,
+       count(DISTINCT coalesce(invoice_no, chr(0))) AS n_orders, CAST(sum(line_total) AS DECIMAL(28,2)) AS revenue
+FROM numbered GROUP BY customer_id, visit
+"""
+
 FEED_SQL = {
+    "stream_customer_visits": STREAM_CUSTOMER_VISITS_SQL,
     "stream_ingest_job": STREAM_INGEST_JOB_SQL,
     "feed_quarantine": FEED_QUARANTINE_SQL,
     "feed_redeliveries": FEED_REDELIVERIES_SQL,
