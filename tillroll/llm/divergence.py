@@ -21,7 +21,7 @@ from tillroll.runtime import ship_library
 
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
-COUNTED_TERMS = 500_000
+COUNTED_TERMS = 1_000_000
 # Term counts that one task compares between all sources at a time.
 BLOCK_SHARES = 200_000
 # Term counts in one slice of a language, about, and rows that a task ranks at a time.
