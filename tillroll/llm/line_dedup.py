@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.exact_dedup import with_maybe_repeated
 from tillroll.llm.simhash_dedup import in_pieces, near_links
 from tillroll.llm.staging import documents, stored
 from tillroll.runtime import ship_library
@@ -31,8 +30,13 @@ GROUP_ROWS = 20_000
 # Words of an unchanged run that pairs are chosen from, at most.
 RUN_WORDS = 4
 # Bits of a line's word sketch when it is looked up by word pairs, and when words are compared.
-LINK_BITS, COMPARE_BITS = 512, 4096
+LINK_BITS, COMPARE_BITS = 256, 4096
 SMALL_BUCKET = 16
+# Largest filter for repeated word pairs, and the piece of it that tasks merge at a time.
+MAX_FILTER_BITS, FILTER_CHUNK = 1 << 27, 1 << 19
+CACHED_WORDS = 1_000_000
+# For every byte a 64-bit number with one byte for each of its bits.
+BIT_LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
 
 
 def edit_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -57,12 +61,22 @@ def edit_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return 1 - distance / n
 
 
+class _WordCodes(dict):
+    """64-bit code of every word met; the lowest 4 bits hold its length, up to 15 letters."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        code = self[word] = xxhash.xxh64_intdigest(word, 42) & ~15 | min(len(word), 15)
+        return code
+
+
 def _word_pairs(codes: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Hash of every word with the next one of its line, or with the line's end.
 
     Pairs tell lines apart that share only their frequent words.
     """
-    following = np.append(codes[1:], np.uint64(0))
+    following = np.append(codes[1:], codes[:1])
     following[last] = 0
     mixed = codes * np.uint64(0x9E3779B97F4A7C15) + (following ^ (following >> np.uint64(31)))
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -87,86 +101,209 @@ def _window(size: int, similarity: float) -> int:
     return max(1, min(run, RUN_WORDS, size) - 1)
 
 
-def _pair_keys(pairs: np.ndarray, lengths: np.ndarray, starts: np.ndarray, sizes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all lines in a row, and how many each line has.
+@lru_cache(maxsize=100_000)
+def _partner_window_bits(size: int, similarity: float) -> int:
+    """The windows of all lines that can be similar to one of ``size`` words, as bits."""
+    smallest = max(1, int(np.ceil(size * similarity - 1e-9)))
+    return sum({1 << _window(n, similarity) for n in range(smallest, int(size / similarity + 1e-9) + 1)})
+
+
+def _partner_windows(sizes: np.ndarray, similarity: float) -> np.ndarray:
+    return np.array([_partner_window_bits(n, similarity) for n in sizes.tolist()], np.int64)
+
+
+def _line_hashes(pairs: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """SimHash of every line over its word pairs.
+
+    Each bit of a hash gets a byte of its own, so eight counters are added at once; a byte
+    counts up to 255 pairs, and longer lines are added up in parts.
+    """
+    parts = -(-sizes // 255)
+    line = np.repeat(np.arange(len(sizes)), parts)
+    first = np.cumsum(parts) - parts
+    at = starts[line] + 255 * (np.arange(len(line)) - first[line])
+    ones = np.zeros((len(line), 64), np.int64)
+    for i in range(0, len(line), 1024):
+        low, high = at[i], at[i + 1024] if i + 1024 < len(at) else len(pairs)
+        spread = BIT_LANES[pairs[low:high].view(np.uint8).reshape(-1, 8)]
+        ones[i : i + 1024] = np.add.reduceat(spread, at[i : i + 1024] - low, axis=0).view(np.uint8).reshape(-1, 64)
+    totals = np.add.reduceat(ones, first, axis=0)
+    return np.packbits(2 * totals > sizes[:, None], axis=1, bitorder="little").view("<i8")[:, 0]
+
+
+def comparable_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(doc_id, line, h, fp, n, words) of every line with at least ``min_words`` words.
+
+    ``h`` is the hash of the normalised line, ``fp`` its SimHash, ``n`` its number of words
+    and ``words`` a 4-byte code for each of them.
+    """
+    ship_library(docs.sparkSession)
+    names = ["doc_id", "line", "h", "fp", "n", "words"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _WordCodes()
+        for batch in batches:
+            for i in range(0, batch.num_rows, 256):
+                ids, numbers, hashes, sizes, codes = [], [], [], [], []
+                for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(i, 256).columns), strict=True):
+                    for number, line in enumerate(text.lower().split("\n")):
+                        words = line.split()
+                        if len(words) >= min_words:
+                            ids.append(doc_id)
+                            numbers.append(number)
+                            hashes.append(xxhash.xxh64_intdigest(" ".join(words), 42))
+                            sizes.append(len(words))
+                            codes.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
+                if not ids:
+                    continue
+                flat, n = np.concatenate(codes), np.array(sizes, np.int64)
+                ends = np.cumsum(n)
+                fps = _line_hashes(_word_pairs(flat, ends - 1), ends - n, n)
+                offsets = np.concatenate([[0], 4 * ends]).astype(np.int32)
+                words = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(offsets), pa.py_buffer(flat.astype("<u4"))])
+                columns = [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(np.array(hashes, np.uint64).view(np.int64))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(fps), pa.array(n.astype(np.int32)), words], names)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null").mapInArrow(
+        run, "doc_id long, line int, h long, fp long, n int, words binary"
+    )
+
+
+def _stored_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes and word pairs of stored lines in a row, and the number of words of each line."""
+    texts = words.to_pylist()
+    codes = np.frombuffer(b"".join(texts), "<u4").astype(np.uint64)
+    sizes = np.array([len(t) // 4 for t in texts], np.int64)
+    return codes, _word_pairs(codes, np.cumsum(sizes) - 1), sizes
+
+
+def _runs(pairs: np.ndarray, sizes: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first pair and line of every run of ``window`` neighbouring pairs in each line."""
+    n = np.maximum(sizes - window, 0)
+    line = np.repeat(np.arange(len(sizes)), n)
+    at = np.arange(len(line)) + np.repeat(np.cumsum(sizes) - sizes - (np.cumsum(n) - n), n)
+    hashes = pairs[at]
+    for step in range(1, RUN_WORDS - 1):
+        wide = window[line] > step
+        hashes[wide] = (hashes[wide] ^ (hashes[wide] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + pairs[at[wide] + step]
+    return hashes, at, line
+
+
+def _in_filter(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Two places of every hash in a filter of ``bits`` bits."""
+    return np.stack([hashes, hashes >> np.uint64(32)]) & np.uint64(bits - 1)
+
+
+def repeated_runs(lines: DataFrame, similarity: float = MIN_SIMILARITY, max_bits: int = MAX_FILTER_BITS) -> np.ndarray:
+    """Packed bit filter of word runs that may occur twice in all ``lines``.
+
+    About four bits for each word, up to ``max_bits`` (16 MiB packed). On more words than
+    that more runs pass that occur once; none that repeats is ever missing. A line counts
+    with runs of every length that it or a similar line is looked up by.
+    """
+    n_words = lines.agg(F.sum("n")).first()[0] or 1
+    bits = min(max_bits, max(FILTER_CHUNK, 1 << (4 * n_words - 1).bit_length()))
+    codec = "zstd"
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(bits, np.uint8)
+        for batch in batches:
+            _, pairs, sizes = _stored_pairs(batch.column(0))
+            lengths = _partner_windows(sizes, similarity)
+            for window in range(1, RUN_WORDS):
+                used = np.where((lengths >> window & 1) > 0, window, sizes)  # a window as long as the line gives no run
+                hashes = _runs(pairs, sizes, used)[0]
+                for part in np.array_split(hashes, len(hashes) // 65536 + 1):
+                    hit, n = np.unique(_in_filter(part, bits), return_counts=True)
+                    seen[hit] = np.minimum(seen[hit] + np.minimum(n, 2), 2)
+        for at in range(0, bits, FILTER_CHUNK):
+            cut = seen[at : at + FILTER_CHUNK]
+            if cut.any():
+                packed = np.concatenate([np.packbits(cut > 0), np.packbits(cut > 1)])
+                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([pa.compress(packed, codec, asbytes=True)])], ["at", "seen"])
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def row(at: int, twice: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([at]), pa.array([twice.tobytes()])], ["at", "twice"])
+
+        last, once, twice = None, None, None
+        for batch in batches:
+            for at, seen in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                a, b = np.frombuffer(pa.decompress(seen, FILTER_CHUNK // 4, codec), np.uint8).reshape(2, -1)
+                if at == last:
+                    twice, once = twice | b | (once & a), once | a
+                    continue
+                if last is not None:
+                    yield row(last, twice)
+                last, once, twice = at, a, b
+        if last is not None:
+            yield row(last, twice)
+
+    chunks = lines.select("words").mapInArrow(counted, "at long, seen binary").repartition("at").sortWithinPartitions("at")
+    packed = np.zeros(bits // 8, np.uint8)
+    for chunk in chunks.mapInArrow(merged, "at long, twice binary").toLocalIterator():
+        packed[chunk.at // 8 :][: FILTER_CHUNK // 8] = np.frombuffer(chunk.twice, np.uint8)
+    return packed
+
+
+def _run_keys(words: pa.Array, repeated: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all lines in a row, and the line that each belongs to.
 
     In every window of neighbouring word pairs the one with the most letters is a key, as
     long words are rare. Lines that share a run of words as long as a window share its key.
+    A window whose words follow each other nowhere else cannot be shared and gives none.
     """
-    letters = np.minimum(lengths + np.append(lengths[1:], 0), 255).astype(np.uint64)
-    rank = (np.uint64(255) - letters) << np.uint64(56) | pairs >> np.uint64(8)
+    codes, pairs, sizes = _stored_pairs(words)
     window = np.array([_window(n, similarity) for n in sizes.tolist()], np.int64)
-    windows = np.maximum(sizes - window, 0)
-    line = np.repeat(np.arange(len(sizes)), windows)
-    at = np.arange(len(line)) + np.repeat(starts - (np.cumsum(windows) - windows), windows)
+    hashes, at, line = _runs(pairs, sizes, window)
+    places = _in_filter(hashes, 8 * len(repeated))
+    again = ((repeated[places >> np.uint64(3)] >> (7 - (places & np.uint64(7))).astype(np.uint8)) & 1).all(axis=0)
+    at, line = at[again], line[again]
+    letters = (codes & np.uint64(15)) + (np.append(codes[1:], codes[:1]) & np.uint64(15))
+    rank = (np.uint64(30) - letters) << np.uint64(58) | pairs >> np.uint64(6)
     keys = rank[at]
     for step in range(1, RUN_WORDS - 1):
         wide = window[line] > step
         keys[wide] = np.minimum(keys[wide], rank[at[wide] + step])
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (line[1:] != line[:-1])
-    return keys[new].view(np.int64), np.bincount(line[new], minlength=len(sizes))
-
-
-def _fingerprinted_lines(text: str, min_words: int, similarity: float) -> tuple:
-    """Line numbers, hashes, fingerprints, 4-byte word codes and keys of the lines of one text."""
-    numbers, hashes, starts, digests, lengths = [], [], [], [], []
-    for number, line in enumerate(text.lower().split("\n")):
-        words = line.split()
-        if len(words) >= min_words:
-            numbers.append(number)
-            hashes.append(xxhash.xxh64_intdigest(" ".join(words), 42))
-            starts.append(len(digests))
-            digests += [xxhash.xxh64_intdigest(w, 42) for w in words]
-            lengths += map(len, words)
-    codes = np.array(digests, "<u8")
-    ends = [*starts[1:], len(digests)]
-    pairs = _word_pairs(codes, np.array(ends, np.int64) - 1)
-    fps = np.zeros(len(starts), np.uint64)
-    for i in range(0, len(starts), 256):
-        low, high = starts[i], ends[min(i + 256, len(starts)) - 1]
-        bits = np.unpackbits(pairs[low:high].view(np.uint8), bitorder="little").reshape(-1, 64)
-        ones = np.add.reduceat(bits, np.array(starts[i : i + 256]) - low, axis=0, dtype=np.int64)
-        sizes = np.diff([*starts[i : i + 256], high])
-        fps[i : i + 256] = np.packbits(2 * ones > sizes[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
-    short = codes.astype("<u4")
-    first = np.array(starts, np.int64)
-    sizes = np.array(ends[: len(starts)], np.int64) - first
-    keys = _pair_keys(pairs, np.array(lengths, np.int64), first, sizes, similarity)
-    return numbers, hashes, fps, [short[a:b].tobytes() for a, b in zip(starts, ends, strict=False)], keys
-
-
-def comparable_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """(doc_id, line, h, fp, words, keys) of every line with at least ``min_words`` words."""
-    ship_library(docs.sparkSession)
-    names = ["doc_id", "line", "h", "fp", "words", "keys"]
+    return keys[new].view(np.int64), line[new]
+
+
+def line_keys(lines: DataFrame, similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """(key, h) rows by which every two lines of at least ``similarity`` meet."""
+    shared = lines.sparkSession.sparkContext.broadcast(repeated_runs(lines, similarity))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                rows = batch.slice(i, 256)
-                out = [[], [], [], [], []]
-                keys, counts = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
-                for doc_id, text in zip(*(c.to_pylist() for c in rows.columns), strict=True):
-                    numbers, hashes, fps, words, (found, n) = _fingerprinted_lines(text, min_words, similarity)
-                    keys.append(found)
-                    counts.append(n)
-                    for column, values in zip(out, ([doc_id] * len(numbers), numbers, hashes, fps.tolist(), words), strict=True):
-                        column.extend(values)
-                h, fp = (pa.array(np.array(x, np.uint64).view(np.int64)) for x in out[2:4])
-                ids, lines = pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32())
-                offsets = pa.array(np.cumsum(np.concatenate(counts)), pa.int32())
-                listed = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(keys)))
-                yield pa.RecordBatch.from_arrays([ids, lines, h, fp, pa.array(out[4], pa.binary()), listed], names)
+            h, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+            keys, line = _run_keys(batch.column(1).take(pa.array(first)), shared.value, similarity)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(h[line])], ["key", "h"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null").mapInArrow(
-        run, "doc_id long, line int, h long, fp long, words binary, keys array<long>"
-    )
+    return lines.select("h", "words").mapInArrow(run, "key long, h long")
 
 
-def _sketch(words: np.ndarray, bits: int) -> np.ndarray:
-    """Whether each of ``bits`` classes of words occurs an odd number of times; an edit changes two at most."""
-    return np.packbits((np.bincount(words & (bits - 1), minlength=bits) & 1).astype(np.uint8)).view(np.uint64)
+def _sketches(words: list[bytes], bits: int) -> np.ndarray:
+    """For each line, whether each of ``bits`` classes holds an odd number of its words.
+
+    The first, second and later occurrences of a word count as different words, so lines
+    that repeat one word many times stay apart. An edit changes two classes at most.
+    """
+    out = []
+    for i in range(0, len(words), 1024):
+        part = words[i : i + 1024]
+        codes = np.frombuffer(b"".join(part), "<u4").astype(np.uint64)
+        line = np.repeat(np.arange(len(part), dtype=np.uint64), [len(w) // 4 for w in part])
+        of_line = np.sort(line << np.uint64(32) | codes)
+        new = np.concatenate([[True], of_line[1:] != of_line[:-1]])
+        first = np.flatnonzero(new)
+        occurrence = (np.arange(len(codes)) - first[np.cumsum(new) - 1]).astype(np.uint64)
+        mixed = ((of_line & np.uint64(0xFFFFFFFF)) + (occurrence << np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(40)
+        at = (of_line >> np.uint64(32)) * np.uint64(bits) + (mixed & np.uint64(bits - 1))
+        odd = np.bincount(at.astype(np.int64), minlength=len(part) * bits) & 1
+        out.append(np.packbits(odd.astype(np.uint8)).view(np.uint64).reshape(len(part), -1))
+    return np.concatenate(out) if out else np.zeros((0, bits // 64), np.uint64)
 
 
 def _maybe_similar(sketches: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
@@ -213,26 +350,38 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (key, h) whose key another line has too."""
-    for table in _whole_groups(batches):
-        key = table.column(0).to_numpy()
-        same = np.concatenate([[False], key[1:] == key[:-1], [False]])
-        yield from table.filter(pa.array(same[1:] | same[:-1])).to_batches()
+    """Rows (key, h), once each, whose key another line has too; they arrive sorted."""
+    last, waiting = (None, None), None  # the last row, and it again while no other line shares its key
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key, h = (c.to_numpy() for c in batch.columns)
+        new = np.ones(len(key), bool)
+        new[1:] = (key[1:] != key[:-1]) | (h[1:] != h[:-1])
+        new[0] = (key[0], h[0]) != last
+        key, h = key[new], h[new]
+        if not len(key):
+            continue
+        same = key[1:] == key[:-1]
+        shared = np.append(same, False) | np.insert(same, 0, key[0] == last[0])
+        if waiting and key[0] == last[0]:
+            yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in waiting], ["key", "h"])
+        last = (key[-1], h[-1])
+        waiting = None if shared[-1] else last
+        yield pa.RecordBatch.from_arrays([pa.array(key[shared]), pa.array(h[shared])], ["key", "h"])
 
 
 def key_links(lines: DataFrame, similarity: float = MIN_SIMILARITY, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Links (a, b) that connect all ``lines`` of at least ``similarity``, and some others.
 
-    No similar pair is lost for similarities from 0.7. Lines meet by their keys, of which
-    only those that may occur twice are shuffled; sketches of the words then rule out most
+    No similar pair is lost for similarities from 0.7. Lines meet by their keys; sketches of the words then rule out most
     pairs that are not similar.
     """
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [np.frombuffer(w, "<u4") for w in batch.column(1).to_pylist()]
-            sketches = pa.array([_sketch(w, LINK_BITS).tobytes() for w in words], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(w) for w in words], pa.int32()), sketches], ["h", "n", "sketch"])
+            sketches = pa.array([s.tobytes() for s in _sketches(batch.column(2).to_pylist(), LINK_BITS)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), sketches], ["h", "n", "sketch"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches):
@@ -248,14 +397,13 @@ def key_links(lines: DataFrame, similarity: float = MIN_SIMILARITY, group_rows:
                 if end - start > SMALL_BUCKET:
                     pairs = list(_similar_pairs(sketches[start:end], sizes[start:end], similarity))
                     found.append(np.array(pairs, np.int64).reshape(-1, 2) + start)
-            ends = h[np.concatenate(found)]
+            ends = np.unique(np.sort(h[np.concatenate(found)], axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
-    keys = with_maybe_repeated(lines.select(F.explode("keys").alias("key"), "h"), "key").where("maybe_repeated")
-    distinct = keys.select("key", "h").distinct().repartition("key").sortWithinPartitions("key")
-    shared = distinct.mapInArrow(_shared_keys, "key long, h long")
+    keys = line_keys(lines, similarity).repartition("key").sortWithinPartitions("key", "h")
+    shared = keys.mapInArrow(_shared_keys, "key long, h long")
     dealt = in_pieces(stored(shared, "shared-keys"), "key", "h", group_rows)
-    sketches = lines.select("h", "words").mapInArrow(sketched, "h long, n int, sketch binary").dropDuplicates(["h"])
+    sketches = lines.select("h", "n", "words").mapInArrow(sketched, "h long, n int, sketch binary").dropDuplicates(["h"])
     rows = dealt.join(sketches, "h").select("key", "h", "n", "sketch")
     return rows.repartition("key").sortWithinPartitions("key", "h").mapInArrow(run, "a long, b long")
 
@@ -274,8 +422,8 @@ def similar_lines(lines: DataFrame, similarity: float = MIN_SIMILARITY, max_bits
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def compared(rows: list[tuple]) -> pa.RecordBatch:
             _, h, words = zip(*rows, strict=True)
+            sketches = _sketches(words, COMPARE_BITS)
             words = [np.frombuffer(w, "<u4") for w in words]
-            sketches = np.stack([_sketch(w, COMPARE_BITS) for w in words])
             pairs = list(_similar_pairs(sketches, np.array([len(w) for w in words]), similarity, words))
             return pa.RecordBatch.from_arrays([pa.array([h[p[i]] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
@@ -302,7 +450,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similari
     as do null and empty texts and rows without a doc_id. Rows that share a doc_id are
     treated alike. A document can end up with an empty text.
     """
-    lines = stored(comparable_lines(docs, min_words, similarity), "lines")
+    lines = stored(comparable_lines(docs, min_words), "lines")
     similar = stored(similar_lines(lines, similarity, **options), "similar-lines")
     first = lines.groupBy("h").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
     grouped = first.join(similar.withColumnRenamed("node", "h"), "h", "left").withColumn("component", F.coalesce("component", "h"))
@@ -316,6 +464,8 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similari
         .agg(F.collect_set("line").alias("_dropped"))
     )
     rest = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_dropped", i))
+    # Its written size lets Spark send a small table to the texts instead of moving the texts.
+    dropped = stored(dropped, "dropped-lines")
     return docs.join(dropped, F.col("doc_id") == F.col("_of_doc"), "left").select(
         *(
             F.when(F.col("_dropped").isNotNull(), F.array_join(rest, "\n")).otherwise(F.col("text")).alias("text")
