@@ -33,7 +33,7 @@ RUN_WORDS = 4
 LINK_BITS, COMPARE_BITS = 256, 4096
 SMALL_BUCKET = 16
 # Largest filter for repeated word pairs, and the piece of it that tasks merge at a time.
-MAX_FILTER_BITS, FILTER_CHUNK = 1 << 27, 1 << 19
+MAX_FILTER_BITS, FILTER_CHUNK = 1 << 29, 1 << 19
 CACHED_WORDS = 1_000_000
 # For every byte a 64-bit number with one byte for each of its bits.
 BIT_LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
@@ -197,7 +197,7 @@ def _in_filter(hashes: np.ndarray, bits: int) -> np.ndarray:
 def repeated_runs(lines: DataFrame, similarity: float = MIN_SIMILARITY, max_bits: int = MAX_FILTER_BITS) -> np.ndarray:
     """Packed bit filter of word runs that may occur twice in all ``lines``.
 
-    About four bits for each word, up to ``max_bits`` (16 MiB packed). On more words than
+    About four bits for each word, up to ``max_bits`` (64 MiB packed). On more words than
     that more runs pass that occur once; none that repeats is ever missing. A line counts
     with runs of every length that it or a similar line is looked up by.
     """
@@ -206,21 +206,23 @@ def repeated_runs(lines: DataFrame, similarity: float = MIN_SIMILARITY, max_bits
     codec = "zstd"
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(bits, np.uint8)
+        places = [np.zeros(0, np.uint32)]
         for batch in batches:
             _, pairs, sizes = _stored_pairs(batch.column(0))
             lengths = _partner_windows(sizes, similarity)
             for window in range(1, RUN_WORDS):
                 used = np.where((lengths >> window & 1) > 0, window, sizes)  # a window as long as the line gives no run
-                hashes = _runs(pairs, sizes, used)[0]
-                for part in np.array_split(hashes, len(hashes) // 65536 + 1):
-                    hit, n = np.unique(_in_filter(part, bits), return_counts=True)
-                    seen[hit] = np.minimum(seen[hit] + np.minimum(n, 2), 2)
-        for at in range(0, bits, FILTER_CHUNK):
-            cut = seen[at : at + FILTER_CHUNK]
-            if cut.any():
-                packed = np.concatenate([np.packbits(cut > 0), np.packbits(cut > 1)])
-                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([pa.compress(packed, codec, asbytes=True)])], ["at", "seen"])
+                places.append(_in_filter(_runs(pairs, sizes, used)[0], bits).astype(np.uint32).ravel())
+        hits = np.sort(np.concatenate(places))
+        again = hits[1:][hits[1:] == hits[:-1]]
+        edges = np.arange(0, bits + 1, FILTER_CHUNK, dtype=np.uint32)
+        ends = [np.searchsorted(x, edges) for x in (hits, again)]
+        for i in np.flatnonzero(np.diff(ends[0])):
+            marks = np.zeros((2, FILTER_CHUNK), np.uint8)
+            for mark, found, end in zip(marks, (hits, again), ends, strict=True):
+                mark[found[end[i] : end[i + 1]] - edges[i]] = 1
+            packed = pa.compress(np.packbits(marks, axis=1).tobytes(), codec, asbytes=True)
+            yield pa.RecordBatch.from_arrays([pa.array([int(edges[i])]), pa.array([packed])], ["at", "seen"])
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def row(at: int, twice: np.ndarray) -> pa.RecordBatch:
