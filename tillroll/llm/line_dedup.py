@@ -32,7 +32,7 @@ RUN_WORDS = 4
 # Bits of a line's word sketch when it is looked up by word pairs, and when words are compared.
 LINK_BITS, COMPARE_BITS = 256, 4096
 SMALL_BUCKET = 16
-# Largest filter for repeated word pairs, and the piece of it that tasks merge at a time.
+# Largest filter for repeated word runs, in bits, and the piece of it that tasks merge at a time.
 MAX_FILTER_BITS, FILTER_CHUNK = 1 << 29, 1 << 19
 CACHED_WORDS = 1_000_000
 # For every byte a 64-bit number with one byte for each of its bits.
