@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schema
 from tillroll.functions import columns
-from tillroll.operators import approximate, baskets, cleaning, customers, metrics, profiling, returns, trends
+from tillroll.operators import approximate, baskets, cleaning, customers, metrics, profiling, returns, sequences, suspects, trends
 from tillroll.plans import incremental, jobs
 from tillroll.plans.workspace import current_generation, job_folder
 from tillroll.sources import csv_text, tables
@@ -307,6 +307,16 @@ def revenue_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.revenue_level_shifts(clean_lines(spark, tables_dir))
 
 
+def purchase_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that at least a tenth of all customers buy one after another."""
+    return sequences.purchase_sequences(clean_lines(spark, tables_dir))
+
+
+def suspect_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean lines whose units or price are far from the product's usual."""
+    return suspects.suspect_lines(clean_lines(spark, tables_dir))
+
+
 # Jobs that store tables ----------------------------------------------------------------
 # Their output goes to a folder of the session's checkpoint location derived from the
 # job and the source, so a rerun replaces its own output.

@@ -378,7 +378,25 @@ SELECT CAST(first // 12 AS INTEGER) AS first_year, CAST(first % 12 + 1 AS INTEGE
 FROM active JOIN firsts USING (customer) JOIN sizes s USING (first) GROUP BY first, month
 """
 
+SUSPECT_LINES_SQL = f"""
+{CLEAN_SALES_CTE},
+usual AS (
+    SELECT stock_code, quantile_disc(quantity, 0.5) AS usual_quantity, quantile_disc(unit_price, 0.5) AS usual_price
+    FROM clean GROUP BY stock_code
+),
+judged AS (
+    SELECT c.*, usual_quantity, usual_price, quantity > 100 * CAST(usual_quantity AS BIGINT) AS many,
+           CAST(unit_price AS DECIMAL(20,4)) > 10 * CAST(usual_price AS DECIMAL(20,4))
+           OR 10 * CAST(unit_price AS DECIMAL(20,4)) < CAST(usual_price AS DECIMAL(20,4)) AS apart
+    FROM clean c JOIN usual u ON c.stock_code IS NOT DISTINCT FROM u.stock_code
+)
+SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country,
+       usual_quantity, usual_price, CASE WHEN many AND apart THEN 'both' WHEN many THEN 'quantity' ELSE 'price' END AS reason
+FROM judged WHERE many OR apart
+"""
+
 REPORT_SQL = {
+    "suspect_lines": SUSPECT_LINES_SQL,
     "customer_retention": CUSTOMER_RETENTION_SQL,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "customer_value_scores": CUSTOMER_VALUE_SCORES_SQL,
