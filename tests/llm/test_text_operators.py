@@ -210,6 +210,18 @@ def test_ids_equal_the_tokenizers_library(docs, rows):
         assert list(got[i].ids) == ids and got[i].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_ids_next_to_rare_characters():
+    """Unassigned characters, new letters and other scripts beside a letter and a digit."""
+    with open(VOCABULARY, encoding="utf-8") as file:
+        encoder = bpe.Encoder(file.read())
+    library = Tokenizer.from_file(VOCABULARY)
+    for c in "\u0558\u209f\u088f\u1c8a\u0378\u03a9\u0e01\u0660\U00010d70\U00013460\U000323b0":
+        text = f"a{c}b 1{c}! {c}{c}"
+        ids = encoder.encode(text)
+        assert ids == library.encode(text, add_special_tokens=False).ids, hex(ord(c))
+    assert "".join(encoder.plain_text(encoder.encode("Größe 12, naïve!"))) == "größe 1 2 , naïve ! "
+
+
 def test_long_words_stream_through_a_short_buffer():
     with open(VOCABULARY, encoding="utf-8") as file:
         encoder = bpe.Encoder(file.read())
@@ -298,10 +310,43 @@ def test_url_rules_and_classifier(spark):
         assert (r.host, r.path, r.rule) == (host, path, rule) and r.verdict in ([verdict] if verdict else ["allow", "block"])
 
 
+def highest_quotients(votes: dict, seats: int) -> dict:
+    """Seats handed out one by one."""
+    won = dict.fromkeys(votes, 0)
+    for _ in range(seats if any(votes.values()) else 0):
+        won[min(votes, key=lambda k: (-votes[k] / (2 * won[k] + 1), -votes[k], k))] += 1
+    return won
+
+
+def test_seats_go_to_the_highest_quotients(spark):
+    rng = random.Random(8)
+    groups = [[31] * 60, [0, 0], [5], [1000, *[3] * 40], *([rng.choice([0, 1, 7, rng.randrange(900)]) for _ in range(rng.randrange(1, 30))] for _ in range(30))]
+    seats = [44, 5, 7, 25, *(rng.randrange(200) for _ in groups[4:])]
+    rows = [(g, seats[g], -v, i, v) for g, votes in enumerate(groups) for i, v in enumerate(votes)]
+    parties = spark.createDataFrame(rows, "g int, seats int, place int, i int, votes long")
+    won = collections.defaultdict(dict)
+    for r in mixing.apportioned(parties, "votes", "seats", within=("g",)).collect():
+        won[r.g][r.i] = r.won
+    assert won == {g: highest_quotients(dict(enumerate(votes)), seats[g]) for g, votes in enumerate(groups)}
+
+
+def test_many_small_sources_fill_the_mix(spark):
+    """Sources below half a block still add up to the whole mix, exact to one block."""
+    sized = spark.createDataFrame([(i, f"s{i:02}", 31) for i in range(60)], "doc_id long, source string, size long").cache()
+    assert abs(sum(r.taken for r in mixing.with_mix(sized).collect()) - 1.5 * 60 * 31) <= mixing.BLOCK_WORDS
+
+
+def test_word_list_keeps_its_limit(spark):
+    counts = spark.createDataFrame([(b"w%d" % i, 20_000 + 1000 * i) for i in range(50)], "word binary, n long")
+    listed, n = text_model._listed_words(counts, 10)
+    assert listed == [b"w%d" % i for i in range(49, 39, -1)] and n.min() == 60_000
+    assert len(text_model._listed_words(counts, 50)[0]) == 50
+
+
 def test_each_speaker_gets_a_view(spark):
     turns = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 300, "cy", "bye"), (None, 0, "x", "y"), (2, None, None, "?")]
     got = chat_format.rotated_dialogues(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
-    assert len(got) == 7
+    assert sorted((r.conv_id, r.part or 0, r.speaker) for r in got) == [(1, 0, "ann"), (1, 0, "bob"), (1, 1, "cy"), (2, 0, "unknown")]
     first = next(r for r in got if r.speaker == "bob" and r.part == 0)
     assert first.text == "<|system|>\nbe kind<|end|>\n<|user|>\nann: hi<|end|>\n<|assistant|>\n<|end|>\n"
     assert [first.text[s.start : s.start + s.length] for s in first.trained] == ["<|end|>\n"]
@@ -310,12 +355,11 @@ def test_each_speaker_gets_a_view(spark):
 def test_later_parts_keep_the_system_turns(spark):
     turns = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 5, "bob", "yes"), (1, 6, "system", "be brief"), (1, 9, "system", "be kind"), (1, None, "ann", "bye")]
     df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    got = {r.part: r for r in chat_format.rotated_dialogues(df, part_turns=4).collect() if r.speaker == "ann"}
+    got = {r.part: r for r in chat_format.rotated_dialogues(df, part_turns=4).collect()}
     kind, brief = "<|system|>\nbe kind<|end|>\n", "<|system|>\nbe brief<|end|>\n"
     assert {part: r.text for part, r in got.items()} == {
         0: kind + "<|assistant|>\nhi<|end|>\n",
-        1: kind + "<|user|>\nbob: yes<|end|>\n" + brief,
-        2: kind + brief + kind,
+        1: kind + "<|assistant|>\nyes<|end|>\n" + brief,
         None: kind + brief + "<|assistant|>\nbye<|end|>\n",
     }
     last = got[None]

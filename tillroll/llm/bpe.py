@@ -28,8 +28,14 @@ from tillroll.runtime import ship_library
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
-PIECE = regex.compile(r"\p{L}+|\p{N}|'(?:[stmd]|re|ve|ll)|[^\p{White_Space}\p{L}\p{N}]+")
+PIECE = r"[\p{L}%s]+|[\p{N}%s]|'(?:[stmd]|re|ve|ll)|[[^\p{White_Space}\p{L}\p{N}]%s]+"
 CACHED_WORDS = 500_000
+# First and last code points of the letters and digits that Unicode 16 added.
+UNICODE_16 = """
+1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D40-10D65 10D6F-10D85 10EC2-10EC4 11380-11389 1138B-1138B 1138E-1138E
+11390-113B5 113B7-113B7 113D1-113D1 113D3-113D3 116D0-116E3 11BC0-11BE0 11BF0-11BF9 13460-143FA 16100-1611D
+16130-16139 16D40-16D6C 16D70-16D79 18CFF-18CFF 1CCF0-1CCF9 1E5D0-1E5ED 1E5F0-1E5FA
+"""
 
 
 def byte_letters() -> list[str]:
@@ -39,6 +45,23 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+@functools.cache
+def _newer_characters() -> frozenset[str]:
+    """Letters and digits later than Unicode 16, which the vocabularies' library takes for symbols."""
+    ranges = (part.split("-") for part in UNICODE_16.split())
+    added = {chr(c) for first, last in ranges for c in range(int(first, 16), int(last, 16) + 1)}
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000))
+    return frozenset(c for c in known if unicodedata.category(c) == "Cn" and c not in added)
+
+
+@functools.cache
+def _pieces(with_newer: bool) -> regex.Pattern:
+    """Splits text into words, digits and runs of symbols; newer characters need slower classes."""
+    newer = "".join(sorted(_newer_characters())) if with_newer else ""
+    without, also = (f"--[{newer}]", f"||[{newer}]") if newer else ("", "")
+    return regex.compile(PIECE % (without, without, also), regex.V1)
+
+
 def _size(token: str) -> int:
     return len(token.removesuffix(WORD_END))
 
@@ -78,6 +101,9 @@ class Encoder:
         self.marks = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.tokens = {i: t for t, i in (self.ids | self.marks).items()}
         self.letters = byte_letters()
+        values = {letter: b for b, letter in enumerate(self.letters)}
+        self.spelled = {i: bytes(values[c] for c in t.removesuffix(WORD_END)) for t, i in self.ids.items() if t not in self.marks}
+        self.word_ends = {i for i, t in self.tokens.items() if t.endswith(WORD_END)}
         self._split = re.compile("|".join(map(re.escape, sorted(self.marks, key=len, reverse=True))) or r"(?!)")
         self._known: dict[str, list[int]] = {}
 
@@ -133,7 +159,8 @@ class Encoder:
             plain = unicodedata.normalize("NFC", text[at : mark.start() if mark else len(text)])
             known = self._known.get
             # Letters are lowered one by one, so a final sigma is not treated specially.
-            for word in PIECE.findall(plain.replace("Σ", "σ").lower()):
+            newer = not plain.isascii() and not _newer_characters().isdisjoint(plain)
+            for word in _pieces(newer).findall(plain.replace("Σ", "σ").lower()):
                 ids += known(word) or self._word(word)
             if not mark:
                 return ids
@@ -150,15 +177,13 @@ class Encoder:
 
         Words are separated by a space. Holds at most one incomplete character.
         """
-        values = {letter: b for b, letter in enumerate(self.letters)}
         state = codecs.getincrementaldecoder("utf-8")("replace")
         for i in ids:
-            token = self.tokens[i]
-            if token in self.marks:
-                yield state.decode(b"", True) + token + " "
+            if i not in self.spelled:
+                yield state.decode(b"", True) + self.tokens[i] + " "
                 continue
-            yield state.decode(bytes(values[c] for c in token.removesuffix(WORD_END)))
-            if token.endswith(WORD_END):
+            yield state.decode(self.spelled[i])
+            if i in self.word_ends:
                 yield state.decode(b"", True) + " "
 
 
@@ -168,9 +193,11 @@ def encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def encoded(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def encoded(docs: DataFrame, vocabulary: str | None = None, readable: bool = False) -> DataFrame:
     """Add ``ids`` (token ids of the whole text) and ``decoded`` (their decoding).
 
+    ``decoded`` holds the token strings as the ``tokenizers`` library returns them, or with
+    ``readable`` the text itself: lower-cased, its words and symbols separated by one space.
     ``vocabulary`` is the path of a vocabulary file, by default the 49k word vocabulary in
     the folder that TOKENIZER_DIR names. The driver reads it and broadcasts its content, a
     few megabytes. A null text counts as empty and gives no ids. Columns of ``docs`` named
@@ -190,7 +217,8 @@ def encoded(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
                 ids, ends, texts = [], [0], []
                 for text in batch.column("text").to_pylist():
                     ids += bpe.encode(text or "")
-                    texts.append(bpe.decode(ids[ends[-1] :]))
+                    new = ids[ends[-1] :]
+                    texts.append("".join(bpe.plain_text(new)).rstrip() if readable else bpe.decode(new))
                     ends.append(len(ids))
                 tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, np.int32)))
                 yield pa.RecordBatch.from_arrays([*batch.columns, tokens, pa.array(texts, pa.string())], names)

@@ -23,7 +23,8 @@ def rotated_dialogues(turns: DataFrame, part_turns: int = PART_TURNS, system: st
     Dialogues are cut into parts by turn number, ``part_turns`` numbers each, so one very
     long dialogue is spread over many tasks; no turn is left out. Each part begins with the
     system turns of the parts before it, every text once; ``n_turns`` does not count them.
-    A participant gets every part, also those in which it is silent. Turns of one number are
+    A participant gets the parts in which it speaks; the others would hold nothing to train
+    on. Turns of one number are
     ordered by role and text; exact repeats of a turn count once. A null text is an empty turn, a null role the
     speaker ``unknown``, a null turn number comes last, in a part of its own. Rows without a
     conv_id belong to no dialogue and give nothing, nor does one with system turns only.
@@ -39,10 +40,10 @@ def rotated_dialogues(turns: DataFrame, part_turns: int = PART_TURNS, system: st
         )
         .distinct()
     )
-    speakers = said.where(F.col("name") != system).select("conv_id", F.col("name").alias("speaker")).distinct()
     parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "name", "said"))).alias("turns"))
     told = said.where((F.col("name") == system) & F.col("part").isNotNull()).groupBy("conv_id", "name", "said").agg(F.min("turn").alias("turn"))
     told = told.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "name", "said"))).alias("told"))
+    speakers = F.array_distinct(F.transform(F.filter("turns", lambda t: t["name"] != system), lambda t: t["name"]))
     earlier = F.filter("told", lambda t: F.col("part").isNull() | (F.floor(t["turn"] / part_turns) < F.col("part")))
 
     def opening(name):
@@ -73,7 +74,7 @@ def rotated_dialogues(turns: DataFrame, part_turns: int = PART_TURNS, system: st
 
     return (
         parts.join(told, "conv_id", "left")
-        .join(speakers, "conv_id")
+        .withColumn("speaker", F.explode(speakers))
         .withColumn("pieces", pieces)
         .select(
             "conv_id",

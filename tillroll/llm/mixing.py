@@ -1,8 +1,9 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment of equal-token blocks.
 
-Each source gets a target in words. The target is apportioned over the source's shards as
-whole blocks, and every shard takes its blocks from its documents in a seeded order. All
-of it is SQL over one small row per document; texts are not shuffled.
+Each source gets a target in words. The whole mix is a number of equal blocks, which the
+highest quotients hand out, first to the sources by target and then to each source's shards
+by size. Every shard takes its blocks from its documents in a seeded order. All of it is SQL
+over one small row per document; texts are not shuffled.
 """
 
 from __future__ import annotations
@@ -55,39 +56,78 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = SHARE, max_
     )
 
 
-def with_mix(sized: DataFrame, block_words: int = BLOCK_WORDS, shard_documents: int = SHARD_DOCUMENTS, seed: int = SEED, **weighting) -> DataFrame:
+def apportioned(parties: DataFrame, votes: str, seats: str, within: tuple[str, ...] = (), name: str = "won") -> DataFrame:
+    """Add the whole number of ``seats`` that each row wins by its ``votes`` (Sainte-Laguë).
+
+    The seats go to the highest quotients votes / (2 s + 1), s = 0, 1, ...; equal quotients
+    are taken in the order of the columns. ``within`` names the columns of groups that each
+    share out their own number of seats. Rows must differ.
+
+    A party wins about its share of the seats, so only quotients near that place are in
+    question: about four for each row of a group, however many seats there are. The seats
+    before them are certain.
+    """
+    group = Window.partitionBy(*within)
+    share = F.try_divide(votes, F.sum(votes).over(group))
+    spare = F.count("*").over(group) / 2
+
+    def places(n_seats: Column) -> Column:
+        return F.floor(F.coalesce(share * n_seats, F.lit(0.0)) + 0.5)
+
+    columns = parties.columns
+    asked = (
+        parties.withColumn("_sure", F.greatest(places(F.greatest(F.col(seats) - spare, F.lit(0))) - 1, F.lit(0)))
+        .withColumn("_last", places(F.col(seats) + spare))
+        .withColumn("_place", F.explode(F.sequence("_sure", "_last")))
+        .withColumn("_quotient", F.col(votes) / (2 * F.col("_place") + 1))
+    )
+    first = F.col("_place") == F.col("_sure")
+    open_seats = F.col(seats) - F.sum(F.when(first, F.col("_sure")).otherwise(0)).over(group)
+    order = [F.desc("_quotient"), *(F.col(c).asc_nulls_last() for c in columns), F.col("_place")]
+    wins = (F.row_number().over(group.orderBy(*order)) <= F.col("_open")) & (F.col("_quotient") > 0)
+    return (
+        asked.withColumn("_open", open_seats)
+        .withColumn("_wins", wins)
+        .groupBy(*columns)
+        .agg((F.min("_sure") + F.count_if("_wins")).cast("long").alias(name))
+    )
+
+
+def with_mix(sized: DataFrame, block_words: int = BLOCK_WORDS, shard_documents: int = SHARD_DOCUMENTS, seed: int = SEED, max_repeats: int = MAX_REPEATS, **weighting) -> DataFrame:
     """Add source_size, target and taken (words the mix takes) to (doc_id, source, size) rows.
 
-    A source's target is apportioned over its shards in blocks of ``block_words``. A shard
-    holds a block for each of its quotients target / (2 s + 1) that is at least half a
-    block: the highest quotients win, so it gets its part of the target rounded to whole
-    blocks. A quota above the shard's size takes every document once per full pass, and
+    The mix has as many blocks of ``block_words`` as the targets fill together. Sources win
+    them by target and a source's shards win its blocks by size, so the mix is off by less
+    than a block, but for blocks that a shard cannot fill even with ``max_repeats``. A quota above the shard's size takes every document once per full pass, and
     the remaining blocks are the first ones when the shard's documents are dealt into
     blocks in seeded order, so at most one document of a shard is cut. The shard count of
     a source follows its number of documents, which keeps every shard small.
 
-    Read twice, so pass a stored table. A null source is a source of its own; documents
-    without words are never taken. Reruns give the same mix.
+    Read several times, so pass a stored table. A null source is a source of its own;
+    documents without words are never taken. Reruns give the same mix.
     """
-    targets = source_targets(sized, **weighting).withColumnRenamed("source", "of_source")
-    rows = sized.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
+    total = F.round(F.sum("target").over(Window.partitionBy()) / block_words)
+    targets = source_targets(sized, max_repeats=max_repeats, **weighting).withColumn("all_blocks", total)
+    sources = apportioned(targets, "target", "all_blocks", name="source_blocks")
+    number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    sources = stored(sources.withColumn("source_no", number).withColumnRenamed("source", "of_source"), "mix-sources")
+    shard_no = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.ceil(F.col("n_docs") / shard_documents))
+    rows = sized.join(sources, F.col("source").eqNullSafe(F.col("of_source"))).withColumn("shard", shard_no)
+    shards = rows.groupBy("source_no", "source_blocks", "shard").agg(F.sum("size").alias("shard_size"))
+    quotas = apportioned(shards, "shard_size", "source_blocks", within=("source_no",), name="blocks")
+    quotas = stored(quotas.drop("source_blocks"), "mix-quotas")
+
     order = F.xxhash64("doc_id", F.lit(seed))
-    shards = F.ceil(F.col("n_docs") / shard_documents)
-    shard = Window.partitionBy("source", "shard")
-    running = shard.orderBy(order, "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    repeats = F.try_divide("target", "source_size")
-    blocks = F.round(repeats * F.col("shard_size") / block_words)
-    quota = F.least(blocks * block_words, F.ceil(repeats) * F.col("shard_size"))
+    running = Window.partitionBy("source_no", "shard").orderBy(order, "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     passes = F.floor(F.try_divide("quota", "shard_size"))
     rest = F.col("quota") - passes * F.col("shard_size")
     last = F.greatest(F.lit(0), F.least(F.col("size"), rest - (F.col("end") - F.col("size"))))
     return (
-        rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), shards))
+        rows.join(quotas, ["source_no", "shard"])
         .withColumn("end", F.sum("size").over(running))
-        .withColumn("shard_size", F.sum("size").over(shard))
-        .withColumn("quota", F.when(F.col("shard_size") > 0, quota).otherwise(0).cast("long"))
+        .withColumn("quota", F.least(F.col("blocks") * block_words, F.col("shard_size") * max_repeats).cast("long"))
         .withColumn("taken", F.when(F.col("size") > 0, passes * F.col("size") + last).otherwise(0).cast("long"))
-        .drop("shard", "end", "shard_size", "quota", "n_docs")
+        .select(*sized.columns, "source_size", "target", "taken")
     )
 
 
