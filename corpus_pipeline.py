@@ -35,8 +35,8 @@ def mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode the texts, and decode them again as a check on the ids."""
-    return bpe.encoded(docs)
+    """Encode the texts, and decode the ids to readable text beside them."""
+    return bpe.encoded(docs, readable=True)
 
 
 STAGES = [
