@@ -15,6 +15,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm import (
@@ -270,6 +271,28 @@ def test_scores(docs, rows):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_contexts_and_weights_come_from_every_text(spark):
+    rng = random.Random(12)
+    texts = [words(rng, rng.randint(0, 300)) for _ in range(60)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    model = text_model.trained_model(spark, docs, text_model._word_counts(docs))
+    halves = [[], []]
+    for text, half in docs.select("text", F.pmod(F.xxhash64("text"), F.lit(2))).collect():
+        halves[half].append([*text.encode().split(), text_model.END])
+    seen, sums = np.zeros((2, 2, 2, text_model.SLOTS), np.float32), 0
+    for half, part in enumerate(halves):
+        places, lengths = model.symbols(part)
+        _, bits, _, *slots = model.decisions(*model.contexts(places, np.cumsum(lengths) - lengths))
+        for of, at in zip(seen[half], slots, strict=True):
+            np.add.at(of, (bits, at), 1)
+    assert (model.seen == seen.sum(0)).all()
+    for half, part in enumerate(halves):
+        for text in part:
+            sums = sums + model.weight_sums(*model.symbols([text]), seen[1 - half])
+    step = [np.linalg.solve(x[:, :-1] + 50 * np.eye(4), x[:, -1]) for x in sums]
+    assert model.weights == pytest.approx(0.3 + np.array(step), abs=1e-3)
+
+
 def test_word_probabilities_sum_to_one():
     model = text_model.TextModel([b"a", b"b", text_model.END, b"c"], np.array([50, 20, 10, 1]), 90, 6)
     one = np.array([1])
