@@ -14,6 +14,7 @@ from tillroll.plans.catalog_sql import (
     REJECTED_LINES_SQL,
     TOP_CUSTOMERS_SQL,
 )
+from tillroll.schema import RAW_SCHEMA
 from tillroll.sources.tables import read_invoice_lines, table_path
 
 
@@ -47,3 +48,14 @@ def test_hot_copies_are_merged_before_the_shuffle(spark, odd_tables, scratch):
     # A partial aggregate below the exchange merges copies inside each task.
     exchange = plan.index("Exchange hashpartitioning")
     assert "HashAggregate" in plan[exchange:]
+
+
+def test_lines_are_spread_before_equal_ones_are_merged(spark):
+    """One split of a compressed file can hold more lines than a task should merge in memory."""
+    line = ("536365", "85123A", "LANTERN", 6, "2010-12-01 08:26:00", 2.55, 17850.0, "France")
+    raw = spark.createDataFrame([line] * 3, RAW_SCHEMA)
+    assert (cleaning.clean_sales(raw).count(), cleaning.rejected_lines(raw).count()) == (1, 2)
+    for lines in (cleaning.clean_sales(raw),):
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        first_merge = plan.rindex("HashAggregate")
+        assert "Exchange hashpartitioning" in plan[first_merge:]
