@@ -55,7 +55,7 @@ def test_lines_are_spread_before_equal_ones_are_merged(spark):
     line = ("536365", "85123A", "LANTERN", 6, "2010-12-01 08:26:00", 2.55, 17850.0, "France")
     raw = spark.createDataFrame([line] * 3, RAW_SCHEMA)
     assert (cleaning.clean_sales(raw).count(), cleaning.rejected_lines(raw).count()) == (1, 2)
-    for lines in (cleaning.clean_sales(raw),):
+    for lines in (cleaning.clean_sales(raw), cleaning.rejected_lines(raw)):
         plan = lines._jdf.queryExecution().executedPlan().toString()
         first_merge = plan.rindex("HashAggregate")
         assert "Exchange hashpartitioning" in plan[first_merge:]
