@@ -279,12 +279,12 @@ def test_contexts_and_weights_come_from_every_text(spark):
     halves = [[], []]
     for text, half in docs.select("text", F.pmod(F.xxhash64("text"), F.lit(2))).collect():
         halves[half].append([*text.encode().split(), text_model.END])
-    seen, sums = np.zeros((2, 2, 2, text_model.SLOTS), np.float32), 0
+    seen, sums = np.zeros((2, 2, text_model.SLOTS, 2), np.float32), 0
     for half, part in enumerate(halves):
         places, lengths = model.symbols(part)
         _, bits, _, *slots = model.decisions(*model.contexts(places, np.cumsum(lengths) - lengths))
         for of, at in zip(seen[half], slots, strict=True):
-            np.add.at(of, (bits, at), 1)
+            np.add.at(of, (at, bits), 1)
     assert (model.seen == seen.sum(0)).all()
     for half, part in enumerate(halves):
         for text in part:
