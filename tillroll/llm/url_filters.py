@@ -6,12 +6,16 @@ trained from a small table of labelled URLs. Everything runs as DataFrame operat
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.plans.workspace import checkpoint_root
+
 # Host and path of each rule, and what it decides.
 RULES = (
     ("com", "/", "allow"),
@@ -71,7 +75,11 @@ def trained_filter(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Pip
     if rows.isEmpty():
         return None
     counts = HashingTF(inputCol="grams", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-    return Pipeline(stages=[counts, LogisticRegression(maxIter=50, regParam=0.002)]).fit(rows)
+    model = Pipeline(stages=[counts, LogisticRegression(maxIter=50, regParam=0.002)]).fit(rows)
+    # A fitted model keeps its session, which can't be sent to tasks once it has observed metrics.
+    folder = f"{checkpoint_root(labelled.sparkSession).rstrip('/')}/tillroll/llm/url-filter-{uuid.uuid4().hex}"
+    model.save(folder)
+    return PipelineModel.load(folder)
 
 
 def judged_urls(pages: DataFrame, labelled: DataFrame, rules=RULES) -> DataFrame:
