@@ -202,6 +202,12 @@ def test_only_outliers_of_a_group_are_rejected(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(80))
 
 
+def test_spread_of_a_group_is_factored_once(docs):
+    """Documents are joined with a finished factor, which keeps the plans of their distances small."""
+    plan = quality_rules.good_documents(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "l_3_3" in plan and "cov_" not in plan
+
+
 def test_small_groups_are_judged_by_their_language_or_all(spark):
     rng = random.Random(14)
     good = [(i, words(rng, 120), "en" if i < 60 else "fr", f"s{i // 3}") for i in range(66)]

@@ -116,28 +116,35 @@ def _moments() -> list[Column]:
     return means + [(F.covar_pop(a, b) + (FLOOR**2 if a == b else 0.0)).alias(f"cov_{a}_{b}") for a, b in pairs]
 
 
-def _with_distance(rows: DataFrame) -> DataFrame:
-    """Add the squared Mahalanobis distance and the log determinant from joined moments.
+def _factored(moments: DataFrame) -> DataFrame:
+    """Replace the covariance by its Cholesky factor, and add its log determinant as ``volume``.
 
-    Solves with the Cholesky factor of the covariance, one column for each entry.
+    Done once for each group, so that documents only need the finished factor.
     """
-    entry = {}
-    for i, a in enumerate(FEATURES):
-        for j, b in enumerate(FEATURES[: i + 1]):
-            rest = F.col(f"cov_{a}_{b}")
-            for k in range(j):
-                rest = rest - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
-            value = F.sqrt(F.greatest(rest, F.lit(FLOOR**2 / 100))) if i == j else rest / F.col(f"l_{j}_{j}")
-            rows = rows.withColumn(entry.setdefault((i, j), f"l_{i}_{j}"), value)
+    places = range(len(FEATURES))
+
+    def rest(i: int, j: int) -> Column:
+        entry = F.col(f"cov_{FEATURES[i]}_{FEATURES[j]}")
+        for k in range(j):
+            entry = entry - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
+        return entry
+
+    for j in places:
+        moments = moments.withColumn(f"l_{j}_{j}", F.sqrt(F.greatest(rest(j, j), F.lit(FLOOR**2 / 100))))
+        moments = moments.withColumns({f"l_{i}_{j}": rest(i, j) / F.col(f"l_{j}_{j}") for i in places[j + 1 :]})
+    volume = sum((F.log(f"l_{i}_{i}") for i in places), F.lit(0.0))
+    return moments.withColumn("volume", volume).drop(*(c for c in moments.columns if c.startswith("cov_")))
+
+
+def _with_distance(rows: DataFrame) -> DataFrame:
+    """Add the squared Mahalanobis distance from the joined means and Cholesky factor."""
     for i, a in enumerate(FEATURES):
         rest = F.col(a) - F.col(f"mean_{a}")
         for k in range(i):
             rest = rest - F.col(f"l_{i}_{k}") * F.col(f"z_{k}")
         rows = rows.withColumn(f"z_{i}", rest / F.col(f"l_{i}_{i}"))
     places = range(len(FEATURES))
-    distance = sum((F.col(f"z_{i}") * F.col(f"z_{i}") for i in places), F.lit(0.0))
-    volume = sum((F.log(f"l_{i}_{i}") for i in places), F.lit(0.0))
-    return rows.withColumn("distance", distance).withColumn("volume", volume)
+    return rows.withColumn("distance", sum((F.col(f"z_{i}") * F.col(f"z_{i}") for i in places), F.lit(0.0)))
 
 
 def robust_estimates(rows: DataFrame, steps: int = STEPS) -> DataFrame:
@@ -162,13 +169,13 @@ def robust_estimates(rows: DataFrame, steps: int = STEPS) -> DataFrame:
     for _ in range(steps + 1):
         limits = near.groupBy(*keys).agg(F.percentile_approx("distance", BULK, 1000).alias("limit"))
         bulk = near.join(limits, keys).where("distance <= limit")
-        estimate = stored(bulk.groupBy(*keys).agg(*_moments()), "bulk-estimates")
+        estimate = stored(_factored(bulk.groupBy(*keys).agg(*_moments())), "bulk-estimates")
         near = _with_distance(rows.join(estimate, "grp")).select(*keys, *FEATURES, "distance", "volume")
     scales = near.groupBy(*keys).agg(
         (F.percentile_approx("distance", 0.5, 1000) / CHI2_MEDIAN).alias("scale"), F.first("volume").alias("volume")
     )
     best = scales.groupBy("grp").agg(F.min(F.struct("volume", "start", "scale")).alias("best"))
-    return estimate.join(best.select("grp", "best.start", "best.scale"), keys).drop("start")
+    return estimate.join(best.select("grp", "best.start", "best.scale"), keys).drop("start", "volume")
 
 
 def _nearest_estimates(rows: DataFrame) -> DataFrame:
