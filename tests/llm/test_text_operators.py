@@ -168,6 +168,26 @@ def test_lines_of_single_runs_are_not_compared(spark):
     assert {7, 8, 300, 301} <= {ids[r.h] for r in line_dedup.matchable_lines(found).collect()}
 
 
+def test_lines_are_read_as_python_splits_them(spark):
+    """All white space of Unicode parts words, and only a line feed parts lines."""
+    texts = ["A\u00a0b\u2003c \x1c d\te\rf\u2028g\u3000", "\n a B c d e f g \n\nÀ b c d e f g", "a b c d e g f\nà b c d e f g", "", "a b c d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.line): (r.h, r.n) for r in line_dedup.comparable_lines(docs).collect()}
+    assert {k: n for k, (_, n) in got.items()} == {(0, 0): 7, (1, 1): 7, (1, 3): 7, (2, 0): 7, (2, 1): 7}
+    assert got[0, 0] == got[1, 1] and got[1, 3] == got[2, 1] and len(set(got.values())) == 3
+
+
+def test_long_lines_that_differ_are_no_candidates(spark):
+    """Lines of many words share some of them, but only those with nearly all in common are compared."""
+    rng = random.Random(5)
+    lines = [" ".join(f"w{rng.randrange(5000)}" for _ in range(600)) for _ in range(60)]
+    lines.append(lines[3].replace(" ", " new ", 100))
+    found = line_dedup.comparable_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    ids = {r.h: r.doc_id for r in found.collect()}
+    links = line_dedup.key_links(found.select("h", "n", "words")).collect()
+    assert {frozenset((ids[r.a], ids[r.b])) for r in links} == {frozenset((3, 60))}
+
+
 def test_only_lines_of_a_fitting_size_are_compared(monkeypatch):
     looked, test = [], line_dedup._maybe_similar
     monkeypatch.setattr(line_dedup, "_maybe_similar", lambda *args: looked.append(len(args[3])) or test(*args))

@@ -9,7 +9,7 @@ differ in more than k places.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 FANOUT = 16
 BUCKET_ROWS = 50_000
+# Codes of a bucket up to which all pairs are compared, many buckets at a time.
+SMALL_BUCKET = 256
 _SLAB = 1 << 16
 _FRONTIER = 1 << 14
 
@@ -89,6 +91,23 @@ def _merge(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
         labels[:] = root[labels]
 
 
+def joined_rows(groups: np.ndarray, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Label rows, sorted by group, so that those of a group that ``near`` links share a label.
+
+    Compares all pairs that do not share a label yet, for all groups at once: each row with
+    the next one, then with the one after that. A label is the position of the first row.
+    """
+    labels = np.arange(len(groups))
+    a, step = labels[:-1], 1
+    while len(a := a[groups[a] == groups[a + step]]):
+        open_pairs = a[labels[a] != labels[a + step]]
+        found = open_pairs[near(open_pairs, open_pairs + step)]
+        _merge(labels, found, found + step)
+        step += 1
+        a = a[: np.searchsorted(a, len(groups) - step)]
+    return labels
+
+
 def near_groups(codes: np.ndarray, max_bits: int) -> np.ndarray:
     """Label distinct codes, sorted by Gray rank, so that linked ones share a label.
 
@@ -148,8 +167,6 @@ def _link_buckets(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[
     """Link the codes of each bucket; rows (bucket, code, node) arrive sorted by bucket."""
 
     def linked(codes: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if len(codes) < 2:
-            return nodes[:0], nodes[:0]
         labels = near_groups(codes, max_bits)
         moved = labels != np.arange(len(codes))
         return nodes[moved], nodes[labels[moved]]
@@ -165,10 +182,14 @@ def _link_buckets(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[
             start = bounds[-2]
             held.append((bucket[start:], codes[start:], nodes[start:]))
             bounds.pop()
-        found = [linked(codes[i:j], nodes[i:j]) for i, j in zip(bounds, bounds[1:], strict=False) if j - i > 1]
-        if found:
-            a, b = (np.concatenate(c) for c in zip(*found, strict=True))
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        sizes = np.diff(bounds)
+        small = np.flatnonzero(np.repeat(sizes <= SMALL_BUCKET, sizes))
+        labels = joined_rows(bucket[small], lambda a, b: np.bitwise_count(codes[small[a]] ^ codes[small[b]]) <= max_bits)
+        moved = labels != np.arange(len(small))
+        found = [(nodes[small[moved]], nodes[small[labels[moved]]])]
+        found += [linked(codes[i:j], nodes[i:j]) for i, j in zip(bounds, bounds[1:], strict=False) if j - i > SMALL_BUCKET]
+        a, b = (np.concatenate(c) for c in zip(*found, strict=True))
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     for batch in batches:
         if batch.num_rows:
@@ -189,7 +210,7 @@ def in_pieces(rows: DataFrame, key: str, by: str, limit: int) -> DataFrame:
     large = rows.groupBy(key).count().where(F.col("count") > limit)
     pieces = F.coalesce(F.ceil(F.col("count") / limit), F.lit(1))
     dealt = (
-        rows.join(large, key, "left")
+        rows.join(F.broadcast(large), key, "left")
         .withColumn("pieces", pieces)
         .withColumn("piece", F.pmod(F.xxhash64(by), F.col("pieces")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
